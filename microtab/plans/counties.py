@@ -3,8 +3,8 @@
 People are matched to counties by a five-digit key built from state and
 county codes.  Per-county aggregates are bounded by the county key space
 (at most three bands per five-digit key), and the county area table is a
-fixed-size dimension; equal-width bins take their range from scalar
-subqueries over the output rows.
+fixed-size dimension.  Equal-width bins take their range from a window over
+the output rows, which are bounded the same way.
 """
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ def _density(spark: SparkSession, data_dir: str, counties: Sequence[int] | None,
         "GEOID", name.alias("name"), "area_km2", "band", "pop",
         F.try_divide(F.col("pop").cast("double"), F.col("area_km2")).alias("density"),
     )
-    binned = equal_width_bins(out.withColumn("_v", F.col("density") / 1000), "_v", 7, "bin")
+    binned = equal_width_bins(out.withColumn("_v", F.col("density") / 1000), "_v", 7, "bin", small=True)
     return binned.drop("_v")
 
 
@@ -115,7 +115,7 @@ def county_band_owner_shares(spark: SparkSession, data_dir: str, counties: Seque
     out = left_join_on(areas, pop, "GEOID", right_rows_bound=COUNTY_BAND_ROWS)
     out = share_within(out, ["GEOID"], "pop", "shares")
     out = out.select("GEOID", remove_all(F.col("NAME"), GEORGIA_SUFFIX).alias("name"), "band", "pop", "shares")
-    return equal_width_bins(out, "shares", 7, "bin")
+    return equal_width_bins(out, "shares", 7, "bin", small=True)
 
 
 # Reference SQL (DuckDB) for the results above.

@@ -14,7 +14,6 @@ re-sent lines (same ``line_id``, same content) is the only shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,42 +34,47 @@ def total_width(layout: Sequence[Field]) -> int:
     return max(f.start + f.width - 1 for f in layout)
 
 
-def _field_text(clean: Column, f: Field) -> Column:
-    return F.substring(clean, f.start, f.width)
+# A field is acceptable when it is all blanks, or digits with an optional
+# leading minus.
+FIELD_PATTERN = r"^( +|-?[0-9]+)$"
 
 
-def _field_ok(text: Column) -> Column:
-    return text.rlike(r"^( +|-?[0-9]+)$")
+def _field_sql(f: Field, clean: str = "_clean") -> str:
+    return f"substring({clean}, {f.start}, {f.width})"
 
 
-def field_value(text: Column, f: Field) -> Column:
-    """Typed value of one field: null when blank, scaled by implied decimals."""
-    blank = F.trim(text) == ""
+def field_value_sql(f: Field, clean: str = "_clean") -> str:
+    """SQL text: the typed value of one field, null when blank, scaled by its
+    implied decimals."""
+    text = _field_sql(f, clean)
     if f.decimals > 0:
-        scaled = text.try_cast("decimal(38,0)") / F.lit(10**f.decimals)
-        value = scaled.cast(f.spark_type)
+        value = f"CAST(try_cast({text} AS DECIMAL(38,0)) / {10 ** f.decimals} AS {f.spark_type})"
     else:
-        value = text.try_cast(f.spark_type)
-    return F.when(~blank, value)
+        value = f"try_cast({text} AS {f.spark_type})"
+    return f"CASE WHEN trim({text}) = '' THEN NULL ELSE {value} END"
 
 
-def reject_reason(clean: Column, layout: Sequence[Field]) -> Column:
-    """``short``, ``long``, ``bad_field`` or null for an acceptable record."""
+def reject_reason_sql(layout: Sequence[Field], clean: str = "_clean") -> str:
+    """SQL text: ``short``, ``long``, ``bad_field`` or null for an acceptable record."""
     width = total_width(layout)
-    n = F.length(clean)
-    bad = reduce(lambda a, b: a | b, [~_field_ok(_field_text(clean, f)) for f in layout])
-    return F.when(n < width, "short").when(n > width, "long").when(bad, "bad_field")
+    bad = " OR ".join(f"NOT ({_field_sql(f, clean)} RLIKE '{FIELD_PATTERN}')" for f in layout)
+    return (
+        f"CASE WHEN length({clean}) < {width} THEN 'short' WHEN length({clean}) > {width} THEN 'long' "
+        f"WHEN {bad} THEN 'bad_field' END"
+    )
 
 
 def parse_records(lines: DataFrame, layout: Sequence[Field], line_col: str = "line",
                   keep: Sequence[str] = (KEY, "extract")) -> DataFrame:
-    """Every record with its reason (null when accepted) and typed variables."""
-    clean = clean_line(F.col(line_col))
-    staged = lines.select(*keep, F.col(line_col).alias("_raw"), clean.alias("_clean"))
-    c = F.col("_clean")
-    cols = [F.col(k) for k in keep] + [reject_reason(c, layout).alias("reason"), F.col("_raw").alias("line")]
-    cols += [field_value(_field_text(c, f), f).alias(f.name) for f in layout]
-    return staged.select(*cols)
+    """Every record with its reason (null when accepted) and typed variables.
+
+    Each variable is one SQL expression over the cleaned line, so the whole
+    parse is a single projection compiled on the JVM side.
+    """
+    staged = lines.select(*keep, F.col(line_col).alias("_raw"), clean_line(F.col(line_col)).alias("_clean"))
+    exprs = [f"`{k}`" for k in keep] + [f"{reject_reason_sql(layout)} AS reason", "_raw AS line"]
+    exprs += [f"{field_value_sql(f)} AS `{f.name}`" for f in layout]
+    return staged.selectExpr(*exprs)
 
 
 def accepted_records(lines: DataFrame, layout: Sequence[Field], keep: Sequence[str] = (KEY, "extract")) -> DataFrame:
