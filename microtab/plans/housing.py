@@ -133,6 +133,20 @@ def poverty_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weighted_poverty_band_shares(spark: SparkSession, data_dir: str, weight: str = "PERWT") -> DataFrame:
+    """Weighted share of the complete housing-sample rows in each poverty band:
+    the population share the band chart describes, with the weight as a
+    parameter (person weights by default)."""
+    rows = complete_housing_rows(spark, data_dir, ["POVERTY", weight])
+    rows = rows.withColumn("band", poverty_band(SHARE_TOP_LABEL)).filter(F.col("band").isNotNull())
+    pops = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("pop"))
+    shares = share_of_total(pops, "pop", "share")
+    return shares.select(
+        "band", band_order("band", SHARE_TOP_LABEL).alias("band_order"), "n", "pop", "share",
+        percent_text(F.col("share"), 2).alias("share_text"),
+    )
+
+
 def ownership_six_states(spark: SparkSession, data_dir: str, states: Sequence[int] = SIX_STATES) -> DataFrame:
     """Ownership by poverty status next to ownership by poverty band for listed
     states, every status paired with every band of the same state."""
@@ -279,6 +293,20 @@ SELECT band,
 FROM c
 """
 
+WEIGHTED_POVERTY_BAND_SHARES_SQL = f"""
+WITH h AS (SELECT * FROM ({HOUSING_SQL}) WHERE COLUMNS(*) IS NOT NULL),
+b AS (SELECT PERWT, CASE WHEN POVERTY <= 100 THEN 'At or Below the Poverty Line'
+                  WHEN POVERTY BETWEEN 101 AND 500 THEN 'Making Up to 4x Above the Poverty Line'
+                  WHEN POVERTY = 501 THEN 'Making more than 5x the Poverty Line' END AS band FROM h),
+c AS (SELECT band, COUNT(*) AS n, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS pop FROM b WHERE band IS NOT NULL GROUP BY band)
+SELECT band,
+       CAST(CASE band WHEN 'At or Below the Poverty Line' THEN 1
+                      WHEN 'Making Up to 4x Above the Poverty Line' THEN 2 ELSE 3 END AS INTEGER) AS band_order,
+       n, pop, CAST(pop AS DOUBLE) / NULLIF(CAST(SUM(pop) OVER () AS DOUBLE), 0) AS share,
+       printf('%.2f%%', CAST(pop AS DOUBLE) / NULLIF(CAST(SUM(pop) OVER () AS DOUBLE), 0) * 100) AS share_text
+FROM c
+"""
+
 OWNERSHIP_SIX_STATES_SQL = f"""
 WITH pairs AS (
   SELECT s.STATEFIP, s.imp, s.buyshare, b.beans, b.ownershare

@@ -115,6 +115,17 @@ def stacked_birthplace_counts(spark: SparkSession, data_dir: str, threshold: int
     return stacked.select("YEAR", "birthplace_label", "count", "lower", "upper")
 
 
+def stacked_outright_owner_counts(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
+    """Running lower and upper totals of free-and-clear owner counts by
+    birthplace within each year: the table behind the stacked bars of owners
+    by origin, where the groups above ``threshold`` of every state and region
+    stack within a year by birthplace."""
+    groups = outright_owners_by_origin_state_year(spark, data_dir, threshold)
+    per_birthplace = groups.groupBy("YEAR", "birthplace_label").agg(F.sum("count").cast("bigint").alias("count"))
+    stacked = stack_totals(per_birthplace, ["YEAR"], "birthplace_label", "count", descending=True)
+    return stacked.select("YEAR", "birthplace_label", "count", "lower", "upper")
+
+
 def _outright_counts(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
     counts = _counts_by_label(spark, data_dir, ["OWNERSHPD", code])
     return counts.filter(F.col("ownership_label") == OUTRIGHT_LABEL).withColumnRenamed("count", "ImmigrantCount")
@@ -253,6 +264,17 @@ SELECT YEAR, birthplace_label, count,
 FROM ({IMMIGRANTS_BY_BIRTHPLACE_YEAR_SQL})
 """
 
+STACKED_OUTRIGHT_OWNER_COUNTS_SQL = f"""
+WITH b AS (SELECT YEAR, birthplace_label, CAST(SUM(count) AS BIGINT) AS count
+           FROM ({OUTRIGHT_OWNERS_BY_ORIGIN_STATE_YEAR_SQL}) GROUP BY 1, 2)
+SELECT YEAR, birthplace_label, count,
+  CAST(COALESCE(SUM(count) OVER (PARTITION BY YEAR ORDER BY birthplace_label DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS lower,
+  CAST(COALESCE(SUM(count) OVER (PARTITION BY YEAR ORDER BY birthplace_label DESC
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + count AS BIGINT) AS upper
+FROM b
+"""
+
 OUTRIGHT_OWNERS_BY_REGION_YEAR_SQL = f"""
 SELECT region_label, YEAR, COUNT(*) AS ImmigrantCount FROM ({IMMIGRANT_COHORT_SQL})
 WHERE ownership_label = 'Owned free and clear' GROUP BY region_label, YEAR

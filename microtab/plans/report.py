@@ -33,6 +33,8 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "outright_owners_by_origin_state_year": immigrants.outright_owners_by_origin_state_year,
     "immigrants_by_birthplace_year": immigrants.immigrants_by_birthplace_year,
     "stacked_birthplace_counts": immigrants.stacked_birthplace_counts,
+    "stacked_outright_owner_counts": immigrants.stacked_outright_owner_counts,
+    "weighted_poverty_band_shares": housing.weighted_poverty_band_shares,
     "outright_owners_by_region_year": immigrants.outright_owners_by_region_year,
     "outright_owners_by_state_year": immigrants.outright_owners_by_state_year,
     "outright_rate_by_region_year": immigrants.outright_rate_by_region_year,
