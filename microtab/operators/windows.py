@@ -158,3 +158,28 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -
     # One row per partition: a size bounded by the partition count.
     numbered = sorted_rows.join(F.broadcast(offsets), "_pid")
     return numbered.withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("int")).drop("_pid", "_idx", "_offset")
+
+
+def _order(keys: Sequence[str]) -> list[Column]:
+    cols = []
+    for key in keys:
+        if key.startswith("-"):
+            cols.append(F.col(key[1:]).desc_nulls_last())
+        else:
+            cols.append(F.col(key).asc_nulls_last())
+    return cols
+
+
+def sort_nulls_last(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort on several keys, descending where a key starts with ``-``; nulls
+    always sort last.  End the keys with a unique column for a repeatable order."""
+    return df.orderBy(*_order(keys))
+
+
+def top_k(df: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows in the order of ``keys``, cutting ties at the limit.
+
+    Spark runs this as a per-partition top-k followed by one merge of at most
+    ``k`` rows per partition, never a full sort.
+    """
+    return sort_nulls_last(df, keys).limit(k)

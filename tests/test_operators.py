@@ -187,3 +187,12 @@ def test_number_rows_is_a_total_order_over_partitions(spark):
     got = {r.id: r.position for r in number_rows(df, [F.col("amount").desc(), F.col("id").asc()]).collect()}
     expected = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == expected
+
+
+def test_sort_nulls_last_both_directions(spark):
+    from microtab.operators.windows import sort_nulls_last, top_k
+
+    df = spark.createDataFrame([(2, "a"), (None, "b"), (1, "c")], "x int, k string")
+    assert [r.x for r in sort_nulls_last(df, ["x"]).collect()] == [1, 2, None]
+    assert [r.x for r in sort_nulls_last(df, ["-x"]).collect()] == [2, 1, None]
+    assert [r.k for r in top_k(df, ["-x", "k"], 2).collect()] == ["a", "c"]
