@@ -34,30 +34,54 @@ def total_width(layout: Sequence[Field]) -> int:
     return max(f.start + f.width - 1 for f in layout)
 
 
-# A field is acceptable when it is all blanks, or digits with an optional
-# leading minus.
-FIELD_PATTERN = r"^( +|-?[0-9]+)$"
-
-
 def _field_sql(f: Field, clean: str = "_clean") -> str:
     return f"substring({clean}, {f.start}, {f.width})"
 
 
 def field_value_sql(f: Field, clean: str = "_clean") -> str:
-    """SQL text: the typed value of one field, null when blank, scaled by its
-    implied decimals."""
+    """SQL text: the typed value of one field, scaled by its implied decimals.
+
+    Casting text trims blanks first and gives null for an empty result, so a
+    field of only blanks is null without a separate test.
+    """
     text = _field_sql(f, clean)
     if f.decimals > 0:
-        value = f"CAST(try_cast({text} AS DECIMAL(38,0)) / {10 ** f.decimals} AS {f.spark_type})"
-    else:
-        value = f"try_cast({text} AS {f.spark_type})"
-    return f"CASE WHEN trim({text}) = '' THEN NULL ELSE {value} END"
+        return f"CAST(try_cast({text} AS DECIMAL(38,0)) / {10 ** f.decimals} AS {f.spark_type})"
+    return f"try_cast({text} AS {f.spark_type})"
+
+
+def field_pattern(width: int) -> str:
+    """Pattern of one acceptable field of ``width`` characters: all blanks, or
+    digits with an optional leading minus."""
+    alternatives = [f" {{{width}}}", f"[0-9]{{{width}}}"]
+    if width > 1:
+        alternatives.append(f"-[0-9]{{{width - 1}}}")
+    return "(?:" + "|".join(alternatives) + ")"
+
+
+def line_pattern(layout: Sequence[Field]) -> str | None:
+    """One anchored pattern matching every acceptable record of the layout;
+    columns between fields may hold anything.  None when fields overlap,
+    since one pattern cannot then describe them."""
+    parts, pos = [], 1
+    for f in sorted(layout, key=lambda x: x.start):
+        if f.start < pos:
+            return None
+        if f.start > pos:
+            parts.append(f".{{{f.start - pos}}}")
+        parts.append(field_pattern(f.width))
+        pos = f.start + f.width
+    return "(?s)^" + "".join(parts) + "$"
 
 
 def reject_reason_sql(layout: Sequence[Field], clean: str = "_clean") -> str:
     """SQL text: ``short``, ``long``, ``bad_field`` or null for an acceptable record."""
     width = total_width(layout)
-    bad = " OR ".join(f"NOT ({_field_sql(f, clean)} RLIKE '{FIELD_PATTERN}')" for f in layout)
+    pattern = line_pattern(layout)
+    if pattern is not None:
+        bad = f"NOT ({clean} RLIKE '{pattern}')"
+    else:
+        bad = " OR ".join(f"NOT ({_field_sql(f, clean)} RLIKE '^{field_pattern(f.width)}$')" for f in layout)
     return (
         f"CASE WHEN length({clean}) < {width} THEN 'short' WHEN length({clean}) > {width} THEN 'long' "
         f"WHEN {bad} THEN 'bad_field' END"

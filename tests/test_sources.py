@@ -23,7 +23,7 @@ from microtab.sources.tables import CODEBOOK, LINES, LOANS, read_table
 from microtab.streaming.microdata_ingest import read_ingested, start_ingest
 from tests.compare import assert_same_rows
 
-FIELD_OK = re.compile(r"^( +|-?[0-9]+)$")
+FIELD_OK = re.compile(r"( +|-?[0-9]+)")
 
 
 def python_parse(lines: pd.DataFrame, codebook: pd.DataFrame):
@@ -40,7 +40,7 @@ def python_parse(lines: pd.DataFrame, codebook: pd.DataFrame):
             reason = "long"
         else:
             fields = [clean[s - 1:s - 1 + w] for _, s, w, _ in layout]
-            if not all(FIELD_OK.match(f) for f in fields):
+            if not all(FIELD_OK.fullmatch(f) for f in fields):
                 reason = "bad_field"
         if reason:
             rejected[line_id] = (line_id, extract, reason, raw)
@@ -236,3 +236,15 @@ def test_wide_areas_with_bounds(spark, odd):
     bounds = read_table(spark, odd, "area_bounds").select("GEOID", F.col("geometry").alias("g"))
     joined = got.join(bounds, "GEOID", "left")
     assert joined.filter(~F.col("geometry").eqNullSafe(F.col("g"))).count() == 0
+
+
+def test_overlapping_layout_falls_back_to_field_checks(spark):
+    from microtab.sources.codebook import Field
+    from microtab.sources.microdata import line_pattern
+
+    layout = [Field("A", 1, 3, 0, "int"), Field("B", 3, 2, 0, "int")]
+    assert line_pattern(layout) is None
+    lines = spark.createDataFrame([(1, "e", "1234"), (2, "e", "12-4")], "line_id long, extract string, line string")
+    rows = {r.line_id: (r.reason, r.A, r.B) for r in parse_records(lines, layout).collect()}
+    assert rows[1] == (None, 123, 34)
+    assert rows[2][0] == "bad_field"
