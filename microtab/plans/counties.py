@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.functions.recode import county_key, padded_key, remove_all
+from microtab.operators.aggregates import weighted_share
 from microtab.operators.bins import equal_width_bins
 from microtab.operators.filters import one_per_key
 from microtab.operators.joins import left_join_on
 from microtab.operators.windows import share_of_total, share_within
-from microtab.plans.common import KEY, complete_housing_rows, persons, poverty_band
+from microtab.plans.common import KEY, complete_housing_rows, housing_rows, persons, poverty_band, welfare_flag
+from microtab.plans.housing import HOUSING_SQL, WELFARE_RATE_EXPR
 from microtab.sources.areas import area_measures, area_wide
 from microtab.sources.tables import BOUNDS, ESTIMATES, read_table
 
@@ -30,8 +32,11 @@ ATLANTA_COUNTIES = (13063, 13067, 13089, 13121, 13135)
 # Text removed from county names on the Georgia maps.
 GEORGIA_SUFFIX = "County, Georgia"
 
+# Bound on per-county rows: the five-digit key space.
+COUNTY_KEYS = 100000
+
 # Bound on (county, band) rows: five-digit keys by three bands plus none.
-COUNTY_BAND_ROWS = 100000 * 4
+COUNTY_BAND_ROWS = COUNTY_KEYS * 4
 
 
 def person_county_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +123,29 @@ def county_band_owner_shares(spark: SparkSession, data_dir: str, counties: Seque
     return equal_width_bins(out, "shares", 7, "bin", small=True)
 
 
+def county_welfare_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household-weighted welfare receipt rate of the housing sample per county
+    key, on the 2011 county areas: the county form of the state welfare map.
+
+    Respondents whose county is not identifiable (code 0 or null) are left
+    out.  Every county area is kept; one without respondents has 0
+    respondents and a null rate.  Respondent counties without an area row do
+    not appear.  The per-county aggregate is bounded by the five-digit key
+    space, so it is broadcast to the area table.
+    """
+    key = county_key("STATEFIP", "COUNTYFIP")
+    rows = housing_rows(spark, data_dir, ["STATEFIP", "COUNTYFIP", "HHWT", "INCWELFR"], extra=key.isNotNull())
+    rates = rows.groupBy(key.alias("GEOID")).agg(
+        F.count(F.lit(1)).alias("respondents"), weighted_share(welfare_flag(), "HHWT").alias("rate")
+    )
+    areas = _county_areas(spark, data_dir, None, with_km2=False)
+    out = left_join_on(areas, rates, "GEOID", null_safe=False, right_rows_bound=COUNTY_KEYS)
+    return out.select(
+        "GEOID", "NAME", "popE", "popM", "hhE", "hhM",
+        F.coalesce(F.col("respondents"), F.lit(0)).alias("respondents"), "rate",
+    )
+
+
 # Reference SQL (DuckDB) for the results above.
 
 PERSON_COUNTY_KEY_SQL = """
@@ -184,3 +212,14 @@ j AS (SELECT a.GEOID, replace(a.NAME, 'County, Georgia', '') AS name, p.band, p.
 m AS (SELECT MIN(shares) AS lo, MAX(shares) AS hi FROM j)
 SELECT GEOID, name, band, pop, shares, {_BIN7.format(v="shares")} AS bin FROM j, m
 """
+
+COUNTY_WELFARE_RATES_SQL = f"""
+WITH r AS (SELECT CAST(STATEFIP * 1000 + COUNTYFIP AS INTEGER) AS GEOID, COUNT(*) AS respondents,
+                  {WELFARE_RATE_EXPR} AS rate
+           FROM ({HOUSING_SQL}) WHERE COUNTYFIP IS NOT NULL AND COUNTYFIP <> 0 GROUP BY 1),
+a AS (SELECT TRY_CAST(GEOID AS INTEGER) AS GEOID, NAME, popE, popM, hhE, hhM
+      FROM ({_COUNTY_WIDE_SQL.format(extra="")}))
+SELECT a.GEOID, a.NAME, a.popE, a.popM, a.hhE, a.hhM, CAST(COALESCE(r.respondents, 0) AS BIGINT) AS respondents,
+       r.rate
+FROM a LEFT JOIN r ON a.GEOID = r.GEOID
+"""

@@ -211,32 +211,32 @@ SELECT person_id, SERIAL, STATEFIP, COUNTYFIP, MET2013, PERNUM, HHWT, PERWT, AGE
 FROM ({HOUSING_SQL})
 """
 
-_WELFARE_RATE = (
+WELFARE_RATE_EXPR = (
     "CAST(SUM(CASE WHEN INCWELFR > 0 THEN HHWT ELSE 0 END) AS DOUBLE) / NULLIF(CAST(SUM(HHWT) AS DOUBLE), 0)"
 )
 
 WELFARE_RATE_BY_METRO_SQL = f"""
-WITH r AS (SELECT MET2013, {_WELFARE_RATE} AS rate FROM ({HOUSING_SQL}) GROUP BY MET2013)
+WITH r AS (SELECT MET2013, {WELFARE_RATE_EXPR} AS rate FROM ({HOUSING_SQL}) GROUP BY MET2013)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY rate DESC NULLS LAST, MET2013) AS INTEGER) AS position, MET2013, rate
 FROM r
 """
 
 WELFARE_RATE_BY_STATE_SQL = f"""
-WITH r AS (SELECT STATEFIP, {_WELFARE_RATE} AS rate FROM ({HOUSING_SQL}) GROUP BY STATEFIP)
+WITH r AS (SELECT STATEFIP, {WELFARE_RATE_EXPR} AS rate FROM ({HOUSING_SQL}) GROUP BY STATEFIP)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY rate DESC NULLS LAST, STATEFIP) AS INTEGER) AS position, STATEFIP, rate
 FROM r
 """
 
 WELFARE_RATE_ON_PERSONS_SQL = f"""
 WITH h AS ({HOUSING_SQL}),
-r AS (SELECT STATEFIP, {_WELFARE_RATE} AS state_rate FROM h GROUP BY STATEFIP)
+r AS (SELECT STATEFIP, {WELFARE_RATE_EXPR} AS state_rate FROM h GROUP BY STATEFIP)
 SELECT h.person_id, h.STATEFIP, h.HHWT, CAST(CASE WHEN h.INCWELFR > 0 THEN 1 ELSE 0 END AS INTEGER) AS welfare,
        r.state_rate
 FROM h LEFT JOIN r ON h.STATEFIP = r.STATEFIP
 """
 
 WELFARE_RATE_STATE_AREAS_SQL = f"""
-WITH r AS (SELECT STATEFIP, {_WELFARE_RATE} AS rate FROM ({HOUSING_SQL}) GROUP BY STATEFIP)
+WITH r AS (SELECT STATEFIP, {WELFARE_RATE_EXPR} AS rate FROM ({HOUSING_SQL}) GROUP BY STATEFIP)
 SELECT a.GEOID, a.NAME, a.popE, a.popM, a.hhE, a.hhM, r.rate
 FROM ({STATE_AREAS_SQL}) a LEFT JOIN r ON a.GEOID IS NOT DISTINCT FROM r.STATEFIP
 """
@@ -318,7 +318,7 @@ WHERE a.GEOID IN (6, 48, 12, 26, 13, 16)
 """
 
 WELFARE_RATE_BY_STATE_YEAR_SQL = f"""
-SELECT YEAR, STATEFIP, COUNT(*) AS persons, {_WELFARE_RATE} AS rate
+SELECT YEAR, STATEFIP, COUNT(*) AS persons, {WELFARE_RATE_EXPR} AS rate
 FROM (SELECT DISTINCT * FROM person_records
       WHERE AGE BETWEEN 16 AND 67 AND PERNUM BETWEEN 1 AND 4 AND HHINCOME <> 9999999
         AND INCWELFR <> 99999 AND MET2013 <> 0 AND POVERTY <> 0)

@@ -61,6 +61,13 @@ def metro_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("MET2013").agg(F.sum("PERWT").alias("pop"))
 
 
+def metro_population_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respondents and weighted population per identified metro and survey
+    year, so that years are not mixed as in ``metro_population``."""
+    rows = metro_rows(spark, data_dir, ["YEAR", "PERWT"])
+    return rows.groupBy("MET2013", "YEAR").agg(F.count(F.lit(1)).alias("persons"), F.sum("PERWT").alias("pop"))
+
+
 def metro_mean_age_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person-weighted mean age and population per metro."""
     rows = metro_rows(spark, data_dir, ["AGE", "PERWT"])
@@ -185,6 +192,11 @@ METRO_POPULATION_SQL = f"""
 SELECT MET2013, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS pop FROM ({_METRO_SQL}) GROUP BY MET2013
 """
 
+METRO_POPULATION_BY_YEAR_SQL = f"""
+SELECT MET2013, YEAR, COUNT(*) AS persons, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS pop
+FROM ({_METRO_SQL}) GROUP BY MET2013, YEAR
+"""
+
 METRO_MEAN_AGE_WEIGHTED_SQL = f"""
 SELECT MET2013, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS pop,
        CAST(SUM(AGE * PERWT) AS DOUBLE) / NULLIF(CAST(SUM(PERWT) AS DOUBLE), 0) AS mean_age
