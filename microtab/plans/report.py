@@ -1,8 +1,15 @@
-"""One entry point that builds every result and writes each as its own table."""
+"""One entry point that builds every result and writes each as its own table.
+
+The results are independent Spark jobs, so they are submitted from a few
+driver threads at once: small aggregates then share the cluster with the
+large scans instead of waiting behind them.  Only the list of written tables
+(one row per result) passes through the driver.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +28,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "poverty_band_shares": housing.poverty_band_shares,
     "ownership_six_states": housing.ownership_six_states,
     "welfare_rate_by_state_year": housing.welfare_rate_by_state_year,
+    "county_welfare_rates": counties.county_welfare_rates,
     "housing_income_bins": housing.housing_income_bins,
     "state_population_density": housing.state_population_density,
     "person_county_key": counties.person_county_key,
@@ -44,6 +52,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "metro_mean_age": metros.metro_mean_age,
     "metro_mean_age_weighted": metros.metro_mean_age_weighted,
     "metro_population": metros.metro_population,
+    "metro_population_by_year": metros.metro_population_by_year,
     "youngest_large_metros": metros.youngest_large_metros,
     "population_by_age": metros.population_by_age,
     "worker_cohort": metros.worker_cohort,
@@ -58,6 +67,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "screened_respondents": metros.screened_respondents,
     "loan_cohort": lending.loan_cohort,
     "loan_approval_by_race": lending.loan_approval_by_race,
+    "approval_by_race_weighted_by_amount": lending.approval_by_race_weighted_by_amount,
     "loan_denial_reasons": lending.loan_denial_reasons,
     "loan_denial_reasons_by_race": lending.loan_denial_reasons_by_race,
     "loan_field_rejects": lending.loan_field_rejects,
@@ -70,23 +80,42 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
-def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       parallel: int = 4) -> DataFrame:
     """Build every result from the tables in ``data_dir``, write each into its
     own folder under a new run folder, and return one row per written table
     with its path and row count.  The typed loan table and the microdata
     snapshot are written by their own ingest jobs into the same run folder.
+
+    Up to ``parallel`` results are written at the same time.  Row counts are
+    read back from the written files, so no result is computed twice.
     """
     out_dir = (out_dir or new_run_dir(spark, "report")).rstrip("/")
-    written = []
-    for name, build in RESULTS.items():
+
+    def write_result(item: tuple[str, Callable[[SparkSession, str], DataFrame]]) -> list[tuple[str, str]]:
+        name, build = item
         path = f"{out_dir}/{name}"
         build(spark, data_dir).write.mode("errorifexists").parquet(path)
-        written.append((name, path))
-    lending.loan_csv_ingest(spark, data_dir, f"{out_dir}/loan_ingest")
-    written.append(("loans_typed", f"{out_dir}/loan_ingest/loans_typed"))
-    written.append(("loans_rejects", f"{out_dir}/loan_ingest/loans_rejects"))
-    ingest.microdata_snapshot(spark, data_dir, f"{out_dir}/microdata")
-    written.append(("microdata_snapshot", f"{out_dir}/microdata/snapshot"))
-    written.append(("microdata_quarantine", f"{out_dir}/microdata/rejects"))
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+        return [(name, path)]
+
+    def write_loans(_) -> list[tuple[str, str]]:
+        lending.loan_csv_ingest(spark, data_dir, f"{out_dir}/loan_ingest")
+        return [("loans_typed", f"{out_dir}/loan_ingest/loans_typed"),
+                ("loans_rejects", f"{out_dir}/loan_ingest/loans_rejects")]
+
+    def write_microdata(_) -> list[tuple[str, str]]:
+        ingest.microdata_snapshot(spark, data_dir, f"{out_dir}/microdata")
+        return [("microdata_snapshot", f"{out_dir}/microdata/snapshot"),
+                ("microdata_quarantine", f"{out_dir}/microdata/rejects")]
+
+    def counted(entry: tuple[str, str]) -> tuple[str, str, int]:
+        name, path = entry
+        return name, path, spark.read.parquet(path).count()
+
+    # The two ingest jobs are the largest, so they start first.
+    jobs = [(write_loans, None), (write_microdata, None)] + [(write_result, item) for item in RESULTS.items()]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(fn, arg) for fn, arg in jobs]
+        written = [entry for f in futures for entry in f.result()]
+        rows = list(pool.map(counted, written))
     return spark.createDataFrame(rows, "result string, path string, rows bigint")
