@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from microtab.session import new_run_dir
 from microtab.sources.codebook import codebook_layout, collect_layout, value_labels
-from microtab.sources.microdata import (
-    accepted_records,
-    read_snapshot,
-    rejected_records,
-    write_snapshot,
-)
+from microtab.sources.microdata import read_snapshot, rejected_records, write_snapshot
 from microtab.sources.tables import CODEBOOK, LINES, read_table
 
 
@@ -26,21 +21,15 @@ def value_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def microdata_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse every fixed-width record, write the YEAR-partitioned snapshot with
-    its layout, labels and rejected lines into a new run folder, and return
-    the snapshot as written (one row per accepted line)."""
+    """Parse every fixed-width record once, write the YEAR-partitioned snapshot
+    and the rejected lines with the layout and labels into a new run folder,
+    and return the snapshot as written (one row per accepted line)."""
     layout_df = layout_table(spark, data_dir)
     layout = collect_layout(layout_df)
     lines = read_table(spark, data_dir, LINES)
     out_dir = out_dir or new_run_dir(spark, "microdata")
-    paths = write_snapshot(
-        accepted_records(lines, layout),
-        rejected_records(lines, layout),
-        layout_df,
-        value_label_table(spark, data_dir),
-        out_dir,
-    )
-    return read_snapshot(spark, paths["snapshot"], layout)
+    paths = write_snapshot(lines, layout, layout_df, value_label_table(spark, data_dir), out_dir)
+    return read_snapshot(spark, paths["records"], layout)
 
 
 def microdata_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,8 +105,8 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def write_microdata(_) -> list[tuple[str, str]]:
         ingest.microdata_snapshot(spark, data_dir, f"{out_dir}/microdata")
-        return [("microdata_snapshot", f"{out_dir}/microdata/snapshot"),
-                ("microdata_quarantine", f"{out_dir}/microdata/rejects")]
+        return [("microdata_snapshot", f"{out_dir}/microdata/records/status=accepted"),
+                ("microdata_quarantine", f"{out_dir}/microdata/records/status=rejected")]
 
     def counted(entry: tuple[str, str]) -> tuple[str, str, int]:
         name, path = entry

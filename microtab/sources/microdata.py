@@ -124,33 +124,57 @@ def read_fixed_width_text(spark: SparkSession, path: str, layout: Sequence[Field
     return parse_records(lines, layout, keep=())
 
 
+# Partition column of the stored records: each line is ``accepted`` (in the
+# snapshot) or ``rejected`` (in the quarantine).
+STATUS = "status"
+
+
 def write_snapshot(
-    records: DataFrame,
-    rejects: DataFrame,
-    layout: DataFrame,
+    lines: DataFrame,
+    layout: Sequence[Field],
+    layout_table: DataFrame,
     labels: DataFrame,
     out_dir: str,
 ) -> dict[str, str]:
-    """Write the typed snapshot partitioned by ``YEAR``, with the codebook layout,
-    value labels and the rejected lines stored beside it.  Returns the paths.
+    """Parse the lines once and store them under ``records``, partitioned by
+    ``status`` and ``YEAR``, with the codebook layout and value labels beside.
+
+    Every line is parsed in one projection and re-sent lines collapse in one
+    shuffle; a single write then fills both ``status=accepted`` (the typed
+    snapshot, partitioned by ``YEAR``, raw line dropped) and
+    ``status=rejected`` (the quarantine: reason and raw line, typed fields
+    dropped), so the input is scanned only once.  Returns the paths.
 
     Each call writes into a new folder; existing data is never replaced.
     """
     base = out_dir.rstrip("/")
     paths = {
-        "snapshot": f"{base}/snapshot",
-        "rejects": f"{base}/rejects",
+        "records": f"{base}/records",
+        "snapshot": f"{base}/records/{STATUS}=accepted",
+        "rejects": f"{base}/records/{STATUS}=rejected",
         "layout": f"{base}/layout",
         "labels": f"{base}/labels",
     }
-    records.write.mode("errorifexists").partitionBy("YEAR").parquet(paths["snapshot"])
-    rejects.write.mode("errorifexists").parquet(paths["rejects"])
-    layout.coalesce(1).write.mode("errorifexists").parquet(paths["layout"])
+    parsed = one_per_key(parse_records(lines, layout), KEY)
+    ok = F.col("reason").isNull()
+    cols = [KEY, "extract", F.when(ok, "accepted").otherwise("rejected").alias(STATUS), "reason",
+            F.when(~ok, F.col("line")).alias("line")]
+    cols += [F.when(ok, F.col(f.name)).alias(f.name) for f in layout]
+    parsed.select(*cols).write.mode("errorifexists").partitionBy(STATUS, "YEAR").parquet(paths["records"])
+    layout_table.coalesce(1).write.mode("errorifexists").parquet(paths["layout"])
     labels.coalesce(1).write.mode("errorifexists").parquet(paths["labels"])
     return paths
 
 
-def read_snapshot(spark: SparkSession, path: str, layout: Sequence[Field],
+def read_stored_rejects(spark: SparkSession, records_path: str) -> DataFrame:
+    """The quarantine stored by ``write_snapshot``: one row per rejected line."""
+    stored = spark.read.parquet(records_path).filter(F.col(STATUS) == "rejected")
+    return stored.select(KEY, "extract", "reason", "line")
+
+
+def read_snapshot(spark: SparkSession, records_path: str, layout: Sequence[Field],
                   keep: Sequence[str] = (KEY, "extract")) -> DataFrame:
-    """Read a snapshot back with its columns in layout order."""
-    return spark.read.parquet(path).select(*keep, *[F.col(f.name).cast(f.spark_type).alias(f.name) for f in layout])
+    """The snapshot stored by ``write_snapshot``, columns in layout order.  The
+    status filter prunes the quarantine's folders from the scan."""
+    stored = spark.read.parquet(records_path).filter(F.col(STATUS) == "accepted")
+    return stored.select(*keep, *[F.col(f.name).cast(f.spark_type).alias(f.name) for f in layout])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from microtab.plans import geography, ingest, lending
 from microtab.sources.codebook import codebook_layout, collect_layout, read_ddi_codebook, value_labels
 from microtab.sources.loans import read_loan_csv, typed_loans
-from microtab.sources.microdata import parse_records
+from microtab.sources.microdata import parse_records, read_stored_rejects
 from microtab.sources.tables import CODEBOOK, LINES, LOANS, read_table
 from microtab.streaming.microdata_ingest import read_ingested, start_ingest
 from tests.compare import assert_same_rows
@@ -88,9 +88,16 @@ def test_snapshot_matches_python_parser(spark, odd, tables, scratch):
     _, _, (expected, _) = tables
     got = ingest.microdata_snapshot(spark, odd, scratch)
     assert_same_rows(got, expected)
-    assert sorted(p.name for p in Path(scratch).iterdir()) == [
-        "labels", "layout", "rejects", "snapshot"]
-    assert any(p.name.startswith("YEAR=") for p in Path(scratch, "snapshot").iterdir())
+    assert sorted(p.name for p in Path(scratch).iterdir()) == ["labels", "layout", "records"]
+    assert sorted(p.name for p in Path(scratch, "records").iterdir() if p.is_dir()) == [
+        "status=accepted", "status=rejected"]
+    assert any(p.name.startswith("YEAR=") for p in Path(scratch, "records", "status=accepted").iterdir())
+
+
+def test_stored_quarantine_matches_python_parser(spark, odd, tables, scratch):
+    _, _, (_, expected) = tables
+    ingest.microdata_snapshot(spark, odd, scratch)
+    assert_same_rows(read_stored_rejects(spark, f"{scratch}/records"), expected)
 
 
 def test_rejects_match_python_parser(spark, odd, tables):
