@@ -28,9 +28,8 @@ def microdata_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
             spark,
             stream_source(data_dir, LINES),
             codebook,
-            snapshot_dir=f"{out_dir}/snapshot",
-            rejects_dir=f"{out_dir}/rejects",
+            records_dir=f"{out_dir}/records",
             checkpoint_dir=f"{out_dir}/checkpoint",
         )
         query.awaitTermination()
-    return read_ingested(spark, f"{out_dir}/snapshot", codebook)
+    return read_ingested(spark, f"{out_dir}/records", codebook)

@@ -129,6 +129,18 @@ def read_fixed_width_text(spark: SparkSession, path: str, layout: Sequence[Field
 STATUS = "status"
 
 
+def stored_records(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """One row per distinct ``line_id`` in the stored form: ``status``, the
+    typed fields of accepted lines, and the reason and raw line of rejected
+    ones (each left null in the other case)."""
+    parsed = one_per_key(parse_records(lines, layout), KEY)
+    ok = F.col("reason").isNull()
+    cols = [KEY, "extract", F.when(ok, "accepted").otherwise("rejected").alias(STATUS), "reason",
+            F.when(~ok, F.col("line")).alias("line")]
+    cols += [F.when(ok, F.col(f.name)).alias(f.name) for f in layout]
+    return parsed.select(*cols)
+
+
 def write_snapshot(
     lines: DataFrame,
     layout: Sequence[Field],
@@ -155,12 +167,7 @@ def write_snapshot(
         "layout": f"{base}/layout",
         "labels": f"{base}/labels",
     }
-    parsed = one_per_key(parse_records(lines, layout), KEY)
-    ok = F.col("reason").isNull()
-    cols = [KEY, "extract", F.when(ok, "accepted").otherwise("rejected").alias(STATUS), "reason",
-            F.when(~ok, F.col("line")).alias("line")]
-    cols += [F.when(ok, F.col(f.name)).alias(f.name) for f in layout]
-    parsed.select(*cols).write.mode("errorifexists").partitionBy(STATUS, "YEAR").parquet(paths["records"])
+    stored_records(lines, layout).write.mode("errorifexists").partitionBy(STATUS, "YEAR").parquet(paths["records"])
     layout_table.coalesce(1).write.mode("errorifexists").parquet(paths["layout"])
     labels.coalesce(1).write.mode("errorifexists").parquet(paths["labels"])
     return paths

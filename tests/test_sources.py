@@ -120,8 +120,7 @@ def test_stream_resumes_without_loss_or_duplicates(spark, odd, tables, scratch):
     for i, (_, part) in enumerate(first):
         part.to_parquet(f"{source}/part-{i:04d}.parquet", index=False)
     codebook = read_table(spark, odd, CODEBOOK)
-    dirs = dict(snapshot_dir=f"{scratch}/snapshot", rejects_dir=f"{scratch}/rejects",
-                checkpoint_dir=f"{scratch}/checkpoint")
+    dirs = dict(records_dir=f"{scratch}/records", checkpoint_dir=f"{scratch}/checkpoint")
     q = start_ingest(spark, source, codebook, max_files_per_trigger=3, **dirs)
     q.awaitTermination()
     n = len(first)
@@ -132,9 +131,25 @@ def test_stream_resumes_without_loss_or_duplicates(spark, odd, tables, scratch):
     q.awaitTermination()
     q = start_ingest(spark, source, codebook, **dirs)
     q.awaitTermination()
-    assert_same_rows(read_ingested(spark, dirs["snapshot_dir"], codebook), expected)
-    rejects = spark.read.parquet(dirs["rejects_dir"])
-    assert_same_rows(rejects, expected_rejects)
+    assert_same_rows(read_ingested(spark, dirs["records_dir"], codebook), expected)
+    assert_same_rows(read_stored_rejects(spark, dirs["records_dir"]), expected_rejects)
+    assert any(p.name.startswith("YEAR=") for p in Path(dirs["records_dir"], "status=accepted").iterdir())
+
+
+def test_key_ranges_cover_every_key_and_stay_few(spark):
+    from microtab.streaming.microdata_ingest import MAX_RANGES, in_ranges, key_ranges
+
+    # Mostly consecutive ids plus a few stragglers far behind and far ahead.
+    ids = list(range(1_000_000, 1_020_000)) + [5, 70_000, 9_000_000_000] + list(range(3_000_000, 3_000_500, 7))
+    keys = spark.createDataFrame([(i,) for i in ids], "line_id long")
+    ranges = key_ranges(keys)
+    assert 1 <= len(ranges) <= MAX_RANGES
+    assert keys.filter(~in_ranges(ranges)).count() == 0
+    covered = sum(hi - lo + 1 for lo, hi in ranges)
+    assert covered < 2 * len(ids)
+    spread = spark.createDataFrame([(i * 1_000_003,) for i in range(5000)], "line_id long")
+    wide = key_ranges(spread)
+    assert len(wide) <= MAX_RANGES and spread.filter(~in_ranges(wide)).count() == 0
 
 
 def test_loan_csv_round_trip(spark, odd, scratch):
