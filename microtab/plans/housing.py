@@ -168,6 +168,16 @@ def welfare_rate_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ownership_rate_by_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Household-weighted ownership rate per state and survey year, every year;
+    rows with tenure N/A are left out, as in the poverty-status rates."""
+    rows = housing_rows(spark, data_dir, ["YEAR", "STATEFIP", "HHWT", "OWNERSHP"], year=None,
+                        extra=F.col("OWNERSHP") != 0)
+    return rows.groupBy("YEAR", "STATEFIP").agg(
+        F.count(F.lit(1)).alias("persons"), weighted_share(owner_flag(), "HHWT").alias("owner_rate")
+    )
+
+
 def housing_income_bins(spark: SparkSession, data_dir: str, column: str = "HHINCOME", n: int = 7) -> DataFrame:
     """Every housing-sample person labelled with one of ``n`` equal-width bins of
     ``column`` over its whole range, with the bin's edges."""
@@ -325,6 +335,15 @@ FROM (SELECT DISTINCT * FROM person_records
 GROUP BY YEAR, STATEFIP
 """
 
+OWNERSHIP_RATE_BY_STATE_YEAR_SQL = f"""
+SELECT YEAR, STATEFIP, COUNT(*) AS persons, {_OWN_RATE} AS owner_rate
+FROM (SELECT DISTINCT * FROM person_records
+      WHERE AGE BETWEEN 16 AND 67 AND PERNUM BETWEEN 1 AND 4 AND HHINCOME <> 9999999
+        AND INCWELFR <> 99999 AND MET2013 <> 0 AND POVERTY <> 0)
+WHERE OWNERSHP <> 0
+GROUP BY YEAR, STATEFIP
+"""
+
 HOUSING_INCOME_BINS_SQL = f"""
 WITH v AS (SELECT person_id, CAST(HHINCOME AS DOUBLE) AS value FROM ({HOUSING_SQL})),
 s AS (SELECT MIN(value) AS lo, MAX(value) AS hi FROM v),

@@ -197,6 +197,19 @@ def weighted_outright_rate_by_region_year(spark: SparkSession, data_dir: str, we
     )
 
 
+def weighted_outright_rate_by_state_year(spark: SparkSession, data_dir: str, weight: str = "PERWT") -> DataFrame:
+    """Weighted share owning free and clear per state and year, with the state
+    label: the state-level form of the regional rate."""
+    rows = cohort_codes(spark, data_dir, ["STATEFIP", "YEAR", "OWNERSHPD", weight])
+    rates = rows.groupBy("STATEFIP", "YEAR").agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.sum(weight).alias("weighted_persons"),
+        weighted_share(F.col("OWNERSHPD") == OUTRIGHT_CODE, weight).alias("rate"),
+    )
+    out = decode(rates, labels(spark, data_dir), ["STATEFIP"], {"STATEFIP": "state_label"})
+    return out.select("STATEFIP", "state_label", "YEAR", "persons", "weighted_persons", "rate")
+
+
 # Reference SQL (DuckDB) for the results above.
 
 LABELS_SQL = """
@@ -309,3 +322,14 @@ SELECT REGION, YEAR, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS weighted_persons,
   CAST(SUM(CASE WHEN OWNERSHPD = 12 THEN PERWT ELSE 0 END) AS DOUBLE) / NULLIF(CAST(SUM(PERWT) AS DOUBLE), 0) AS rate
 FROM ({_COHORT_CODES_SQL}) GROUP BY REGION, YEAR
 """
+
+WEIGHTED_OUTRIGHT_RATE_BY_STATE_YEAR_SQL = f"""
+WITH l AS ({LABELS_SQL}),
+r AS (SELECT STATEFIP, YEAR, COUNT(*) AS persons, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS weighted_persons,
+        CAST(SUM(CASE WHEN OWNERSHPD = 12 THEN PERWT ELSE 0 END) AS DOUBLE)
+          / NULLIF(CAST(SUM(PERWT) AS DOUBLE), 0) AS rate
+      FROM ({_COHORT_CODES_SQL}) GROUP BY STATEFIP, YEAR)
+SELECT r.STATEFIP, COALESCE(l.label, CAST(r.STATEFIP AS VARCHAR)) AS state_label, r.YEAR, r.persons,
+       r.weighted_persons, r.rate
+FROM r LEFT JOIN l ON l.variable = 'STATEFIP' AND l.code_int = r.STATEFIP
+"""

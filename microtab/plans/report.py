@@ -28,6 +28,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "poverty_band_shares": housing.poverty_band_shares,
     "ownership_six_states": housing.ownership_six_states,
     "welfare_rate_by_state_year": housing.welfare_rate_by_state_year,
+    "ownership_rate_by_state_year": housing.ownership_rate_by_state_year,
     "county_welfare_rates": counties.county_welfare_rates,
     "housing_income_bins": housing.housing_income_bins,
     "state_population_density": housing.state_population_density,
@@ -49,6 +50,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "outright_rate_region_totals": immigrants.outright_rate_region_totals,
     "outright_rate_on_people": immigrants.outright_rate_on_people,
     "weighted_outright_rate_by_region_year": immigrants.weighted_outright_rate_by_region_year,
+    "weighted_outright_rate_by_state_year": immigrants.weighted_outright_rate_by_state_year,
     "metro_mean_age": metros.metro_mean_age,
     "metro_mean_age_weighted": metros.metro_mean_age_weighted,
     "metro_population": metros.metro_population,
