@@ -4,11 +4,16 @@ The results are independent Spark jobs, so they are submitted from a few
 driver threads at once: small aggregates then share the cluster with the
 large scans instead of waiting behind them.  Only the list of written tables
 (one row per result) passes through the driver.
+
+A run can be resumed: given the folder of an earlier run, results whose
+output is complete (Spark's ``_SUCCESS`` marker) are kept, and only the rest
+are built.  A half-written output is never reused or removed; its result is
+written again into the next free sibling folder ``<name>.retry-<n>``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,33 +87,63 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def output_slot(spark: SparkSession, base: str, tables: Sequence[str] = ("",)) -> tuple[str, bool]:
+    """The folder an output goes to, and whether it is already complete.
+
+    ``tables`` are the sub-folders the output writes (``""`` for the folder
+    itself); it is complete when each holds a ``_SUCCESS`` marker.  The first of
+    ``base``, ``base.retry-1``, ``base.retry-2`` ... that is complete or does
+    not exist yet is chosen, so a partial output is left as it is.
+    """
+    attempt = 0
+    while True:
+        path = base if attempt == 0 else f"{base}.retry-{attempt}"
+        if all(_exists(spark, "/".join(filter(None, [path, t, "_SUCCESS"]))) for t in tables):
+            return path, True
+        if not _exists(spark, path):
+            return path, False
+        attempt += 1
+
+
 def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        parallel: int = 4) -> DataFrame:
     """Build every result from the tables in ``data_dir``, write each into its
-    own folder under a new run folder, and return one row per written table
+    own folder under the run folder, and return one row per written table
     with its path and row count.  The typed loan table and the microdata
     snapshot are written by their own ingest jobs into the same run folder.
 
-    Up to ``parallel`` results are written at the same time.  Row counts are
-    read back from the written files, so no result is computed twice.
+    Without ``out_dir`` a new run folder is made; with the folder of an earlier
+    run, the run resumes and builds only the results not complete there.  Up to
+    ``parallel`` results are written at the same time.  Row counts are read
+    back from the written files, so no result is computed twice.
     """
     out_dir = (out_dir or new_run_dir(spark, "report")).rstrip("/")
 
     def write_result(item: tuple[str, Callable[[SparkSession, str], DataFrame]]) -> list[tuple[str, str]]:
         name, build = item
-        path = f"{out_dir}/{name}"
-        build(spark, data_dir).write.mode("errorifexists").parquet(path)
+        path, done = output_slot(spark, f"{out_dir}/{name}")
+        if not done:
+            build(spark, data_dir).write.mode("errorifexists").parquet(path)
         return [(name, path)]
 
     def write_loans(_) -> list[tuple[str, str]]:
-        lending.loan_csv_ingest(spark, data_dir, f"{out_dir}/loan_ingest")
-        return [("loans_typed", f"{out_dir}/loan_ingest/loans_typed"),
-                ("loans_rejects", f"{out_dir}/loan_ingest/loans_rejects")]
+        path, done = output_slot(spark, f"{out_dir}/loan_ingest", ("loans_typed", "loans_rejects"))
+        if not done:
+            lending.loan_csv_ingest(spark, data_dir, path)
+        return [("loans_typed", f"{path}/loans_typed"), ("loans_rejects", f"{path}/loans_rejects")]
 
     def write_microdata(_) -> list[tuple[str, str]]:
-        ingest.microdata_snapshot(spark, data_dir, f"{out_dir}/microdata")
-        return [("microdata_snapshot", f"{out_dir}/microdata/records/status=accepted"),
-                ("microdata_quarantine", f"{out_dir}/microdata/records/status=rejected")]
+        path, done = output_slot(spark, f"{out_dir}/microdata", ("records", "layout", "labels"))
+        if not done:
+            ingest.microdata_snapshot(spark, data_dir, path)
+        return [("microdata_snapshot", f"{path}/records/status=accepted"),
+                ("microdata_quarantine", f"{path}/records/status=rejected")]
 
     def counted(entry: tuple[str, str]) -> tuple[str, str, int]:
         name, path = entry

@@ -1,17 +1,47 @@
-"""The report job writes every result once, in parallel, with true row counts."""
+"""The report job writes every result once, in parallel, with true row counts,
+and a rerun over the same folder resumes instead of writing again."""
 
 from __future__ import annotations
 
+import os
+
 from microtab.plans import housing, lending, report
 
 
+def _leave_partial(folder: str) -> None:
+    # A made-up leftover of a stopped run: data without the completion marker.
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-00000-leftover.parquet"), "wb") as f:
+        f.write(b"not a finished file")
+
+
+def test_output_slot_skips_partial_and_finds_complete(spark, scratch):
+    base = f"{scratch}/result"
+    assert report.output_slot(spark, base) == (base, False)
+    _leave_partial(base)
+    assert report.output_slot(spark, base) == (f"{base}.retry-1", False)
+    os.makedirs(f"{base}.retry-1/a")
+    open(f"{base}.retry-1/a/_SUCCESS", "w").close()
+    assert report.output_slot(spark, base, ("a",)) == (f"{base}.retry-1", True)
+    assert report.output_slot(spark, base, ("a", "b")) == (f"{base}.retry-2", False)
+
+
 def test_report_writes_each_result_once(spark, odd, scratch):
+    _leave_partial(f"{scratch}/welfare_rate_by_metro")
     out = {r.result: (r.path, r.rows) for r in report.results_report_run(spark, odd, scratch, parallel=3).collect()}
     expected = set(report.RESULTS) | {"loans_typed", "loans_rejects", "microdata_snapshot", "microdata_quarantine"}
     assert set(out) == expected
     for name, (path, rows) in out.items():
         assert path.startswith(scratch)
         assert spark.read.parquet(path).count() == rows, name
+    assert out["welfare_rate_by_metro"][0] == f"{scratch}/welfare_rate_by_metro.retry-1"
+    assert os.listdir(f"{scratch}/welfare_rate_by_metro") == ["part-00000-leftover.parquet"]
     assert out["welfare_rate_by_state"][1] == housing.welfare_rate_by_state(spark, odd).count()
     assert out["loan_field_rejects"][1] == lending.loan_field_rejects(spark, odd).count()
     assert out["loans_typed"][1] == lending.raw_loans(spark, odd).select("loan_id").distinct().count()
+
+    markers = {n: os.stat(os.path.join(p.split("/status=")[0], "_SUCCESS")).st_mtime_ns for n, (p, _) in out.items()}
+    again = {r.result: (r.path, r.rows) for r in report.results_report_run(spark, odd, scratch, parallel=3).collect()}
+    assert again == out
+    for name, (path, _) in again.items():
+        assert os.stat(os.path.join(path.split("/status=")[0], "_SUCCESS")).st_mtime_ns == markers[name], name
