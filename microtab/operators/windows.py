@@ -26,10 +26,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def share_of_total(df: DataFrame, value: str, out: str = "share", total: Column | None = None) -> DataFrame:
+def share_of_total(
+    df: DataFrame, value: str, out: str = "share", total: Column | None = None, small: bool = False
+) -> DataFrame:
     """``value`` divided by its sum over all rows (or by ``total``, a scalar
-    Column); null when the total is 0."""
-    if total is None:
+    Column); null when the total is 0.
+
+    The sum is a scalar subquery, computed once and used as a constant by every
+    task.  For inputs known to be small (``small=True``, such as one row per
+    band or per county) it is a window over all rows instead, which plans the
+    input once.
+    """
+    if total is None and small:
+        total = F.sum(value).over(Window.partitionBy())
+    elif total is None:
         total = df.agg(F.sum(value)).scalar()
     return df.withColumn(out, F.try_divide(F.col(value).cast("double"), total.cast("double")))
 

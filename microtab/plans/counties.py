@@ -106,7 +106,7 @@ def county_low_band_shares(spark: SparkSession, data_dir: str, counties: Sequenc
     rows = complete_housing_rows(spark, data_dir, ["STATEFIP", "COUNTYFIP", "POVERTY", "PERWT"],
                                  extra=key.isin(*counties) & (F.col("POVERTY") <= 100))
     pops = rows.groupBy(padded_key(key).alias("GEOID")).agg(F.sum("PERWT").alias("top_pop"))
-    shares = share_of_total(pops, "top_pop", "popshare")
+    shares = share_of_total(pops, "top_pop", "popshare", small=True)
     wide = area_wide(read_table(spark, data_dir, ESTIMATES), "county", 2011, ["13"])
     out = left_join_on(shares, wide, "GEOID", null_safe=False)
     return out.select("GEOID", "top_pop", "popshare", "NAME", "popE", "popM", "hhE", "hhM")

@@ -126,7 +126,7 @@ def poverty_band_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = complete_housing_rows(spark, data_dir, ["POVERTY"])
     rows = rows.withColumn("band", poverty_band(SHARE_TOP_LABEL)).filter(F.col("band").isNotNull())
     counts = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-    shares = share_of_total(counts, "n", "share")
+    shares = share_of_total(counts, "n", "share", small=True)
     return shares.select(
         "band", band_order("band", SHARE_TOP_LABEL).alias("band_order"), "n", "share",
         percent_text(F.col("share"), 2).alias("share_text"),
@@ -140,7 +140,7 @@ def weighted_poverty_band_shares(spark: SparkSession, data_dir: str, weight: str
     rows = complete_housing_rows(spark, data_dir, ["POVERTY", weight])
     rows = rows.withColumn("band", poverty_band(SHARE_TOP_LABEL)).filter(F.col("band").isNotNull())
     pops = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("pop"))
-    shares = share_of_total(pops, "pop", "share")
+    shares = share_of_total(pops, "pop", "share", small=True)
     return shares.select(
         "band", band_order("band", SHARE_TOP_LABEL).alias("band_order"), "n", "pop", "share",
         percent_text(F.col("share"), 2).alias("share_text"),
