@@ -163,15 +163,17 @@ def outright_rate_region_totals(spark: SparkSession, data_dir: str) -> DataFrame
     Every person of a region pairs with every yearly rate of that region, so
     per region ``pairs = people * years`` and ``total = people * sum(rates)``.
     Both come from per-region aggregates; the pairs themselves are never built.
+    The people of a region are the sum of its yearly group sizes, so the cohort
+    is aggregated once.
     """
     rows = cohort_codes(spark, data_dir, ["REGION", "YEAR", "OWNERSHPD"])
-    rates = outright_rates(rows)
+    rates = rows.groupBy("REGION", "YEAR").agg(
+        F.count(F.lit(1)).alias("_n"), share_if(F.col("OWNERSHPD") == OUTRIGHT_CODE).alias("HomeownershipRate")
+    )
     per_region = rates.groupBy("REGION").agg(
-        F.count(F.lit(1)).alias("years"), F.sum("HomeownershipRate").alias("rate_sum")
+        F.sum("_n").alias("people"), F.count(F.lit(1)).alias("years"), F.sum("HomeownershipRate").alias("rate_sum")
     )
-    people = rows.groupBy("REGION").agg(F.count(F.lit(1)).alias("people"))
-    joined = people.join(per_region, "REGION", "inner")
-    decoded = decode(joined, labels(spark, data_dir), ["REGION"], {"REGION": "region_label"})
+    decoded = decode(per_region, labels(spark, data_dir), ["REGION"], {"REGION": "region_label"})
     return decoded.groupBy("region_label").agg(
         F.sum(F.col("people") * F.col("years")).cast("bigint").alias("pairs"),
         F.sum(F.col("people").cast("double") * F.col("rate_sum")).alias("total"),
