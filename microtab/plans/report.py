@@ -75,6 +75,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "loan_cohort": lending.loan_cohort,
     "loan_approval_by_race": lending.loan_approval_by_race,
     "approval_by_race_weighted_by_amount": lending.approval_by_race_weighted_by_amount,
+    "approval_by_race_income_band": lending.approval_by_race_income_band,
     "loan_denial_reasons": lending.loan_denial_reasons,
     "loan_denial_reasons_by_race": lending.loan_denial_reasons_by_race,
     "loan_field_rejects": lending.loan_field_rejects,
