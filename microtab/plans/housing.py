@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.functions.recode import flag, percent_text
-from microtab.operators.aggregates import weighted_share
+from microtab.operators.aggregates import ratio, weighted_share
 from microtab.operators.bins import equal_width_bins
 from microtab.operators.joins import attach, fan_out_join, left_join_on
 from microtab.operators.windows import number_small, share_of_total
@@ -147,12 +147,35 @@ def weighted_poverty_band_shares(spark: SparkSession, data_dir: str, weight: str
     )
 
 
+def _status_and_band_rates(spark: SparkSession, data_dir: str, states: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """The status rates and the band rates of the listed states from one scan.
+
+    The sample is aggregated once per state, status and band into weighted
+    sums, with and without tenure N/A; both rates are sums of those few rows.
+    """
+    rows = housing_rows(spark, data_dir, ["STATEFIP", "HHWT", "POVERTY", "OWNERSHP"],
+                        extra=F.col("STATEFIP").isin(*states))
+    own, w = F.col("OWNERSHP"), F.col("HHWT")
+    known = own != 0
+    sums = rows.groupBy("STATEFIP", poverty_status().alias("imp"), poverty_band().alias("beans")).agg(
+        F.count(F.when(known, 1)).alias("n_known"),
+        F.sum(F.when(own == 1, w).when(known, 0)).alias("own_known"),
+        F.sum(F.when(known, w)).alias("w_known"),
+        F.sum(F.when(own == 1, w).when(own != 1, 0)).alias("own_all"),
+        F.sum(F.when(own.isNotNull(), w)).alias("w_all"),
+    )
+    status = sums.groupBy("STATEFIP", "imp").agg(
+        F.sum("n_known").alias("_n"), ratio(F.sum("own_known"), F.sum("w_known")).alias("buyshare")
+    ).filter(F.col("_n") > 0).drop("_n")
+    band = sums.groupBy("STATEFIP", "beans").agg(ratio(F.sum("own_all"), F.sum("w_all")).alias("ownershare"))
+    return status, band
+
+
 def ownership_six_states(spark: SparkSession, data_dir: str, states: Sequence[int] = SIX_STATES) -> DataFrame:
     """Ownership by poverty status next to ownership by poverty band for listed
     states, every status paired with every band of the same state."""
     states = list(states)
-    status = _status_rates(spark, data_dir).filter(F.col("STATEFIP").isin(*states))
-    band = _band_rates(spark, data_dir).filter(F.col("STATEFIP").isin(*states))
+    status, band = _status_and_band_rates(spark, data_dir, states)
     pairs = fan_out_join(status, band, "STATEFIP", right_rows_bound=STATE_CODES * 4)
     areas = state_areas(spark, data_dir).filter(F.col("GEOID").isin(*states))
     out = left_join_on(areas, pairs, "GEOID", "STATEFIP", right_rows_bound=STATE_CODES * 8)
