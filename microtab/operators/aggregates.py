@@ -5,14 +5,16 @@ of a ratio are cast to double only for the final division.
 
 Medians are computed from counts per distinct value rather than by gathering
 each group's values: rows are first reduced to ``(group, value, count)`` with a
-map-side partial aggregate, and only those distinct values are ordered within
-a group.  Memory per group is bounded by the number of distinct values, not by
-the number of rows, so a group holding a third of all rows is harmless.
+map-side partial aggregate.  The middle is then found in two passes, first
+among equal-width buckets of the group's value range and then among the
+values of the one or two buckets that hold it, so no task orders all of a
+group's values and a group holding a third of all rows is harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,20 +55,74 @@ def share_if(condition: Column) -> Column:
     return ratio(F.count_if(condition), F.count(F.lit(1)))
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: str, out: str = "median") -> DataFrame:
+# Buckets each group's value range is cut into when searching for a median.
+MEDIAN_BUCKETS = 1024
+
+
+def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on the group keys, a null key matching a null key."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
+    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
+def _values_reaching(
+    sums: DataFrame,
+    by: Sequence[str],
+    value: str,
+    targets: dict[str, Callable[[Column, Column], Column]],
+    buckets: int,
+) -> DataFrame:
+    """For each group of ``sums`` (one row per group and distinct ``value``, with
+    weight ``_w``), the smallest value whose running weight reaches each target,
+    and the group's total weight ``_total``.  A target is a condition on the
+    running weight and the total.
+
+    No window holds a whole group: each group's value range is cut into
+    ``buckets`` equal buckets, a window over the bucket totals (at most
+    ``buckets`` rows per group) finds the bucket where each target is reached
+    and the weight before it, and a second window orders only the values of
+    those buckets.  The joins are with per-group tables, which adaptive
+    execution broadcasts or splits when a group is skewed.
+    """
+    keys = list(by) or ["_all"]
+    if not by:
+        sums = sums.withColumn("_all", F.lit(0))
+    v = F.col(value).cast("double")
+    stats = sums.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_w").alias("_total"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
+    placed = _join_groups(sums, stats, keys).withColumn("_b", bucket.cast("int")).drop("_lo", "_hi")
+
+    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"), F.max("_total").alias("_total"))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ends = per_bucket.withColumn("_end", F.sum("_bw").over(running)).withColumn("_start", F.col("_end") - F.col("_bw"))
+    total = F.col("_total")
+    hit = reduce(lambda a, b: a | b, [reach(F.col("_end"), total) & ~reach(F.col("_start"), total)
+                                      for reach in targets.values()])
+    chosen = ends.filter(hit).select(*keys, "_b", "_start")
+
+    inside = _join_groups(placed, chosen, [*keys, "_b"])
+    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = inside.withColumn("_cum", F.col("_start") + F.sum("_w").over(within))
+    res = cum.groupBy(*keys).agg(
+        *[F.min(F.when(reach(F.col("_cum"), total), F.col(value))).alias(name) for name, reach in targets.items()],
+        F.max("_total").alias("_total"),
+    )
+    return res if by else res.drop("_all")
+
+
+def exact_median(
+    df: DataFrame, by: Sequence[str], value: str, out: str = "median", buckets: int = MEDIAN_BUCKETS
+) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the
     two middle values for an even count.  Nulls are ignored."""
     keys = list(by)
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    cum = counts.withColumn("_cum", F.sum("_n").over(ordered)).withColumn("_total", F.sum("_n").over(whole))
-    lo = F.floor((F.col("_total") + 1) / 2)
-    hi = F.floor(F.col("_total") / 2) + 1
-    res = cum.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") >= lo, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi, F.col(value))).alias("_hi"),
-    )
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    res = _values_reaching(counts, keys, value, {
+        "_lo": lambda cum, total: cum >= F.floor((total + 1) / 2),
+        "_hi": lambda cum, total: cum >= F.floor(total / 2) + 1,
+    }, buckets)
     return res.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
 
 
@@ -77,6 +133,7 @@ def weighted_median(
     weight: str,
     out: str = "median",
     weight_out: str | None = None,
+    buckets: int = MEDIAN_BUCKETS,
 ) -> DataFrame:
     """Lower weighted median per group: the smallest value ``v`` such that the
     weight of rows with ``value <= v`` is at least half the group's weight.
@@ -87,13 +144,7 @@ def weighted_median(
     keys = list(by)
     rows = df.filter(F.col(value).isNotNull() & (F.col(weight) > 0))
     sums = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
-    ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    cum = sums.withColumn("_cum", F.sum("_w").over(ordered)).withColumn("_total", F.sum("_w").over(whole))
-    res = cum.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") * 2 >= F.col("_total"), F.col(value))).alias(out),
-        F.first("_total").alias("_total"),
-    )
+    res = _values_reaching(sums, keys, value, {out: lambda cum, total: cum * 2 >= total}, buckets)
     cols = [*keys, F.col(out)]
     if weight_out:
         cols.append(F.col("_total").alias(weight_out))

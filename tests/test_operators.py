@@ -7,6 +7,7 @@ import random
 import statistics
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import (
@@ -127,24 +128,38 @@ def test_top_rows_with_ties_matches_brute_force(spark):
     assert got == sorted(expected)
 
 
-def test_exact_and_weighted_median_match_brute_force(spark):
+def _lower_weighted_median(pairs):
+    pairs = sorted((x, w) for x, w in pairs if w > 0)
+    total = sum(w for _, w in pairs)
+    cum = Decimal(0)
+    for x, w in pairs:
+        cum += w
+        if cum * 2 >= total:
+            return x
+    return None
+
+
+@pytest.mark.parametrize("buckets", [1, 2, 3, 7, 1024])
+def test_exact_and_weighted_median_match_brute_force(spark, buckets):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 5), rnd.randint(-50, 50), Decimal(rnd.randint(0, 400)) / 4) for _ in range(3000)]
+    # Odd groups: a null key, a single row, one repeated value, a long tail.
+    rows += [(None, rnd.randint(0, 9), Decimal(1)) for _ in range(11)]
+    rows += [(6, 42, Decimal(2))]
+    rows += [(7, 5, Decimal(rnd.randint(1, 9))) for _ in range(8)]
+    rows += [(8, rnd.choice([1, 1, 1, 2, 3, 10**6]), Decimal(rnd.randint(1, 9))) for _ in range(500)]
     df = spark.createDataFrame(rows, "g int, x int, w decimal(10,2)").repartition(5)
-    got = {r.g: r.median for r in exact_median(df, ["g"], "x").collect()}
-    wgot = {r.g: r.median for r in weighted_median(df, ["g"], "x", "w").collect()}
-    for g in range(6):
-        xs = sorted(x for gg, x, _ in rows if gg == g)
-        assert got[g] == statistics.median(xs)
-        pairs = sorted((x, w) for gg, x, w in rows if gg == g and w > 0)
-        total = sum(w for _, w in pairs)
-        cum, answer = Decimal(0), None
-        for x, w in pairs:
-            cum += w
-            if cum * 2 >= total:
-                answer = x
-                break
-        assert wgot[g] == answer
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x", buckets=buckets).collect()}
+    wgot = {r.g: r.median for r in weighted_median(df, ["g"], "x", "w", buckets=buckets).collect()}
+    groups = {g for g, _, _ in rows}
+    assert set(got) == groups and set(wgot) == groups
+    for g in groups:
+        assert got[g] == statistics.median(sorted(x for gg, x, _ in rows if gg == g)), g
+        assert wgot[g] == _lower_weighted_median([(x, w) for gg, x, w in rows if gg == g]), g
+    overall = exact_median(df, [], "x", buckets=buckets).first()["median"]
+    assert overall == statistics.median(sorted(x for _, x, _ in rows))
+    woverall = weighted_median(df, [], "x", "w", buckets=buckets).first()["median"]
+    assert woverall == _lower_weighted_median([(x, w) for _, x, w in rows])
 
 
 def test_approx_median_rank_error(spark):
