@@ -5,10 +5,11 @@ of a ratio are cast to double only for the final division.
 
 Medians are computed from counts per distinct value rather than by gathering
 each group's values: rows are first reduced to ``(group, value, count)`` with a
-map-side partial aggregate.  The middle is then found in two passes, first
-among equal-width buckets of the group's value range and then among the
-values of the one or two buckets that hold it, so no task orders all of a
-group's values and a group holding a third of all rows is harmless.
+map-side partial aggregate.  The middle is then found by narrowing: the
+group's value range is cut into equal-width buckets, the bucket holding the
+middle is cut again, and only the values of the last bucket are ordered, so
+no task orders all of a group's values and a group holding a third of all
+rows is harmless.
 """
 
 from __future__ import annotations
@@ -55,8 +56,12 @@ def share_if(condition: Column) -> Column:
     return ratio(F.count_if(condition), F.count(F.lit(1)))
 
 
-# Buckets each group's value range is cut into when searching for a median.
+# Buckets each value range is cut into when searching for a median, and the
+# number of times the chosen bucket is cut again before its values are ordered.
+# Two levels narrow a range to a millionth of its width: integer values such
+# as incomes are then down to a few distinct values per final window.
 MEDIAN_BUCKETS = 1024
+MEDIAN_LEVELS = 2
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,39 +77,54 @@ def _values_reaching(
     value: str,
     targets: dict[str, Callable[[Column, Column], Column]],
     buckets: int,
+    levels: int = MEDIAN_LEVELS,
 ) -> DataFrame:
     """For each group of ``sums`` (one row per group and distinct ``value``, with
     weight ``_w``), the smallest value whose running weight reaches each target,
     and the group's total weight ``_total``.  A target is a condition on the
     running weight and the total.
 
-    No window holds a whole group: each group's value range is cut into
-    ``buckets`` equal buckets, a window over the bucket totals (at most
-    ``buckets`` rows per group) finds the bucket where each target is reached
-    and the weight before it, and a second window orders only the values of
-    those buckets.  The joins are with per-group tables, which adaptive
-    execution broadcasts or splits when a group is skewed.
+    No window holds a whole group.  Each group starts with one value range,
+    from its minimum to its maximum.  At each of ``levels`` levels every range
+    is cut into ``buckets`` equal buckets, a window over the bucket totals (at
+    most ``buckets`` rows per range) finds the buckets where a target is
+    reached and the weight before them, and the values of those buckets become
+    the next ranges.  A last window orders only the values of the final
+    ranges.  There are at most as many ranges per group as targets, so the
+    joins are with small per-group tables, which adaptive execution
+    broadcasts or splits when a group is skewed.
     """
     keys = list(by) or ["_all"]
     if not by:
         sums = sums.withColumn("_all", F.lit(0))
     v = F.col(value).cast("double")
-    stats = sums.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_w").alias("_total"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
-    placed = _join_groups(sums, stats, keys).withColumn("_b", bucket.cast("int")).drop("_lo", "_hi")
-
-    per_bucket = placed.groupBy(*keys, "_b").agg(F.sum("_w").alias("_bw"), F.max("_total").alias("_total"))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    ends = per_bucket.withColumn("_end", F.sum("_bw").over(running)).withColumn("_start", F.col("_end") - F.col("_bw"))
     total = F.col("_total")
-    hit = reduce(lambda a, b: a | b, [reach(F.col("_end"), total) & ~reach(F.col("_start"), total)
-                                      for reach in targets.values()])
-    chosen = ends.filter(hit).select(*keys, "_b", "_start")
-
-    inside = _join_groups(placed, chosen, [*keys, "_b"])
-    within = Window.partitionBy(*keys, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = inside.withColumn("_cum", F.col("_start") + F.sum("_w").over(within))
+    ranges = sums.groupBy(*keys).agg(
+        F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_w").alias("_total")
+    ).withColumn("_start", F.lit(0))
+
+    def in_ranges(frame: DataFrame) -> DataFrame:
+        joined = _join_groups(sums, frame, keys)
+        return joined.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
+
+    for _ in range(levels):
+        width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+        bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
+        per_bucket = in_ranges(ranges).withColumn("_b", bucket.cast("int")).groupBy(*keys, "_lo", "_b").agg(
+            F.sum("_w").alias("_bw"), F.min(v).alias("_blo"), F.max(v).alias("_bhi"),
+            F.max("_total").alias("_total"), F.max("_start").alias("_start"),
+        )
+        running = Window.partitionBy(*keys, "_lo").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        ends = per_bucket.withColumn("_end", F.col("_start") + F.sum("_bw").over(running))
+        before = F.col("_end") - F.col("_bw")
+        hit = reduce(lambda a, b: a | b, [reach(F.col("_end"), total) & ~reach(before, total)
+                                          for reach in targets.values()])
+        ranges = ends.filter(hit).select(
+            *keys, F.col("_blo").alias("_lo"), F.col("_bhi").alias("_hi"), "_total", before.alias("_start")
+        )
+
+    within = Window.partitionBy(*keys, "_lo").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = in_ranges(ranges).withColumn("_cum", F.col("_start") + F.sum("_w").over(within))
     res = cum.groupBy(*keys).agg(
         *[F.min(F.when(reach(F.col("_cum"), total), F.col(value))).alias(name) for name, reach in targets.items()],
         F.max("_total").alias("_total"),
@@ -113,7 +133,12 @@ def _values_reaching(
 
 
 def exact_median(
-    df: DataFrame, by: Sequence[str], value: str, out: str = "median", buckets: int = MEDIAN_BUCKETS
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    out: str = "median",
+    buckets: int = MEDIAN_BUCKETS,
+    levels: int = MEDIAN_LEVELS,
 ) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of the
     two middle values for an even count.  Nulls are ignored."""
@@ -122,7 +147,7 @@ def exact_median(
     res = _values_reaching(counts, keys, value, {
         "_lo": lambda cum, total: cum >= F.floor((total + 1) / 2),
         "_hi": lambda cum, total: cum >= F.floor(total / 2) + 1,
-    }, buckets)
+    }, buckets, levels)
     return res.select(*keys, ((F.col("_lo").cast("double") + F.col("_hi").cast("double")) / 2).alias(out))
 
 
@@ -134,6 +159,7 @@ def weighted_median(
     out: str = "median",
     weight_out: str | None = None,
     buckets: int = MEDIAN_BUCKETS,
+    levels: int = MEDIAN_LEVELS,
 ) -> DataFrame:
     """Lower weighted median per group: the smallest value ``v`` such that the
     weight of rows with ``value <= v`` is at least half the group's weight.
@@ -144,7 +170,7 @@ def weighted_median(
     keys = list(by)
     rows = df.filter(F.col(value).isNotNull() & (F.col(weight) > 0))
     sums = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
-    res = _values_reaching(sums, keys, value, {out: lambda cum, total: cum * 2 >= total}, buckets)
+    res = _values_reaching(sums, keys, value, {out: lambda cum, total: cum * 2 >= total}, buckets, levels)
     cols = [*keys, F.col(out)]
     if weight_out:
         cols.append(F.col("_total").alias(weight_out))

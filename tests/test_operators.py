@@ -139,8 +139,8 @@ def _lower_weighted_median(pairs):
     return None
 
 
-@pytest.mark.parametrize("buckets", [1, 2, 3, 7, 1024])
-def test_exact_and_weighted_median_match_brute_force(spark, buckets):
+@pytest.mark.parametrize("buckets,levels", [(1, 1), (2, 1), (3, 2), (7, 3), (2, 6), (1024, 2)])
+def test_exact_and_weighted_median_match_brute_force(spark, buckets, levels):
     rnd = random.Random(3)
     rows = [(rnd.randint(0, 5), rnd.randint(-50, 50), Decimal(rnd.randint(0, 400)) / 4) for _ in range(3000)]
     # Odd groups: a null key, a single row, one repeated value, a long tail.
@@ -149,16 +149,16 @@ def test_exact_and_weighted_median_match_brute_force(spark, buckets):
     rows += [(7, 5, Decimal(rnd.randint(1, 9))) for _ in range(8)]
     rows += [(8, rnd.choice([1, 1, 1, 2, 3, 10**6]), Decimal(rnd.randint(1, 9))) for _ in range(500)]
     df = spark.createDataFrame(rows, "g int, x int, w decimal(10,2)").repartition(5)
-    got = {r.g: r.median for r in exact_median(df, ["g"], "x", buckets=buckets).collect()}
-    wgot = {r.g: r.median for r in weighted_median(df, ["g"], "x", "w", buckets=buckets).collect()}
+    got = {r.g: r.median for r in exact_median(df, ["g"], "x", buckets=buckets, levels=levels).collect()}
+    wgot = {r.g: r.median for r in weighted_median(df, ["g"], "x", "w", buckets=buckets, levels=levels).collect()}
     groups = {g for g, _, _ in rows}
     assert set(got) == groups and set(wgot) == groups
     for g in groups:
         assert got[g] == statistics.median(sorted(x for gg, x, _ in rows if gg == g)), g
         assert wgot[g] == _lower_weighted_median([(x, w) for gg, x, w in rows if gg == g]), g
-    overall = exact_median(df, [], "x", buckets=buckets).first()["median"]
+    overall = exact_median(df, [], "x", buckets=buckets, levels=levels).first()["median"]
     assert overall == statistics.median(sorted(x for _, x, _ in rows))
-    woverall = weighted_median(df, [], "x", "w", buckets=buckets).first()["median"]
+    woverall = weighted_median(df, [], "x", "w", buckets=buckets, levels=levels).first()["median"]
     assert woverall == _lower_weighted_median([(x, w) for _, x, w in rows])
 
 
