@@ -22,6 +22,8 @@ from microtab.llm.labelled import adam, held_out, sigmoid, some_texts
 
 #: Most trusted good texts, and twice as many unlabelled ones, that the classifier is fitted on.
 TRUSTED_TEXTS = 4_000
+#: Share of the trusted texts that may score below 0.6 when the bias is set.
+WEAKEST_SHARE = 0.005
 THRESHOLD = 0.3
 #: Characters whose shapes are counted at a time, which bounds memory for long texts.
 _PART_CHARS = 1_000_000
@@ -104,7 +106,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, trusted: int = TRUSTED_TEXTS
         # Below zero the risk of bad texts is overfitted, and the step goes back.
         return (prior * as_good + as_bad if bad_risk >= 0 else -as_bad) + 1e-5 * w
 
-    return QualityModel(adam(gradient, start, steps=600, rate=0.05))
+    weights = adam(gradient, start, steps=600, rate=0.2)
+    # Where good and bad texts lie far apart, the risk hardly depends on the
+    # bias.  It is then lowered until the weakest trusted texts score 0.6.
+    weakest = np.quantile(p @ weights, WEAKEST_SHARE)
+    weights[-1] -= max(0.0, weakest - np.log(0.6 / 0.4))
+    return QualityModel(weights)
 
 
 def quality_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
