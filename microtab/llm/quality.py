@@ -21,7 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from microtab.llm.labelled import adam, held_out, sigmoid, some_texts
 
 #: Most trusted good texts, and twice as many unlabelled ones, that the classifier is fitted on.
-TRUSTED_TEXTS = 4_000
+TRUSTED_TEXTS = 3_000
 #: Share of the trusted texts that may score below 0.6 when the bias is set.
 WEAKEST_SHARE = 0.005
 THRESHOLD = 0.3
@@ -96,13 +96,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, trusted: int = TRUSTED_TEXTS
     start = np.append(np.zeros(FEATURES), np.log(prior / (1 - prior)))
     if not good or not other:
         return QualityModel(start)
-    p, u = (np.array([np.append(_features(t), 1.0) for t in texts]) for texts in (good, other))
+    p, u = (np.array([np.append(_features(t), 1.0).astype(np.float32) for t in texts]) for texts in (good, other))
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        at_p, at_u = sigmoid(p @ w), sigmoid(u @ w)
+        z_p, z_u = p @ w.astype(np.float32), u @ w.astype(np.float32)
+        at_p, at_u = sigmoid(z_p), sigmoid(z_u)
         as_good = (at_p - 1) @ p / len(p)
         as_bad = at_u @ u / len(u) - prior * (at_p @ p) / len(p)
-        bad_risk = np.logaddexp(0, u @ w).mean() - prior * np.logaddexp(0, p @ w).mean()
+        bad_risk = np.logaddexp(0, z_u).mean() - prior * np.logaddexp(0, z_p).mean()
         # Below zero the risk of bad texts is overfitted, and the step goes back.
         return (prior * as_good + as_bad if bad_risk >= 0 else -as_bad) + 1e-5 * w
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from microtab.llm import decontamination, mixing, quality, sharding, simhash, toxicity
+from microtab.llm import decontamination, mixing, nearest, pages, personal_data, quality, sharding, simhash, tokens, toxicity
 from microtab.sources.tables import read_table
 
 
@@ -36,3 +37,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in each document."""
     return decontamination.overlap_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return pages.main_texts(read_table(spark, data_dir, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in each document."""
+    return personal_data.personal_data_report(read_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document and of its lines."""
+    return tokens.token_counts(read_table(spark, data_dir, "documents"))

@@ -21,7 +21,7 @@ from microtab.llm.labelled import adam, held_out, sigmoid, some_texts
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 20
 #: Most labelled texts of each class that the classifier is fitted on.
-TEXTS_PER_CLASS = 3_000
+TEXTS_PER_CLASS = 2_000
 #: An n-gram counts when so many of the labelled texts hold it.
 MIN_TEXTS = 8
 #: Texts added to the counts of every n-gram, in the proportion of the classes.
@@ -89,12 +89,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_
     if not texts[0] or not texts[1]:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), bias)
     seen = np.zeros(BUCKETS, np.int32)
-    rows = [_grams(t, seen) for group in texts for t in group]
     toxic = np.repeat([0.0, 1.0], [len(g) for g in texts])
 
     occurs = [np.zeros(BUCKETS), np.zeros(BUCKETS)]
-    for row, y in zip(rows, toxic):
-        occurs[int(y)][row] += 1
+    for count, group in zip(occurs, texts):
+        for t in group:
+            count[_grams(t, seen)] += 1
     # Smoothed by class size: an n-gram never seen weighs nothing, a rare one little.
     all_texts = len(toxic)
     rates = [(o + SMOOTHING * len(g) / all_texts) / len(g) for o, g in zip(occurs, texts)]
@@ -102,24 +102,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_
 
     # An n-gram of very few texts says more about those texts than about toxicity.
     telling = (np.abs(ratio) > MIN_RATIO) & (occurs[0] + occurs[1] >= MIN_TEXTS)
-    rows = [r[telling[r]] for r in rows]
-    lengths = np.array([len(r) for r in rows])
+    used = np.flatnonzero(telling)
+    place = np.zeros(BUCKETS, np.int32)
+    place[used] = np.arange(len(used))
+    # The texts' n-grams are made a second time, as holding them all takes more memory than the rest.
+    rows = [place[g[telling[g]]] for group in texts for g in (_grams(t, seen) for t in group)]
     flat = np.concatenate(rows)
-    owner = np.repeat(np.arange(len(rows)), lengths)
+    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    ratio = ratio[used]
     scaled = ratio[flat]
     weight = np.where(toxic == 1, 0.5 / len(texts[1]), 0.5 / len(texts[0]))
 
     def gradient(w: np.ndarray) -> np.ndarray:
         z = np.bincount(owner, w[flat] * scaled, len(rows)) + w[-1]
         error = (sigmoid(z) - toxic) * weight
-        g = np.bincount(flat, error[owner] * scaled, BUCKETS + 1) + 0.01 * w
+        g = np.bincount(flat, error[owner] * scaled, len(used) + 1) + 0.01 * w
         g[-1] = error.sum()
         return g
 
-    start = np.zeros(BUCKETS + 1)
+    start = np.zeros(len(used) + 1)
     start[-1] = bias
     w = adam(gradient, start, steps=150, rate=0.01)
-    return ToxicityModel(np.where(telling, w[:-1] * ratio, 0.0).astype(np.float32), float(w[-1]))
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[used] = w[:-1] * ratio
+    return ToxicityModel(weights, float(w[-1]))
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
