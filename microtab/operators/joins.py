@@ -13,15 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest proven row bound for which a side is broadcast by hint.
-BROADCAST_ROWS = 1_000_000
-
 
 def maybe_broadcast(df: DataFrame, rows_bound: int | None) -> DataFrame:
-    """Hint a broadcast when ``rows_bound`` proves the side is small."""
-    if rows_bound is not None and rows_bound <= BROADCAST_ROWS:
-        return F.broadcast(df)
-    return df
+    """Hint a broadcast for a side whose keys are short survey codes, which
+    ``rows_bound`` counts; leave any other side to the planner."""
+    return df if rows_bound is None else F.broadcast(df)
 
 
 def left_join_on(

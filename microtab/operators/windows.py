@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from microtab.operators.joins import BROADCAST_ROWS
 from microtab.session import ensure_checkpoint_dir
 
 
@@ -94,9 +93,11 @@ def top_rows_with_ties(
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
     best = counts.withColumn("_dense", F.dense_rank().over(w)).filter(F.col("_dense") <= n)
     before = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ranked = best.withColumn(out, (F.coalesce(before, F.lit(0)) + 1).cast("int")).filter(F.col(out) <= n)
+    ranked = best.withColumn(out, F.coalesce(before, F.lit(0)) + 1).filter(F.col(out) <= n)
+    # Cast after the cut: more people can tie above it than an int can count.
+    ranked = ranked.withColumn(out, F.col(out).cast("int"))
     cut = ranked.select(*keys, value, out)
-    if groups_bound is not None and groups_bound * n <= BROADCAST_ROWS:
+    if groups_bound is not None:
         cut = F.broadcast(cut)
     return rows.join(cut, [*keys, value], "inner")
 
@@ -143,7 +144,7 @@ def number_small(df: DataFrame, order: Sequence[Column], out: str = "position")
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
-    """Row numbers from 1 in a total order, for inputs of any size.
+    """Row numbers (bigint) from 1 in a total order, for inputs of any size.
 
     The rows are range-partitioned and sorted on the order, each row takes its
     index within its partition, and the partitions' row counts give each
@@ -167,7 +168,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], out: str = "position") -
     ).select("_pid", "_offset")
     # One row per partition: a size bounded by the partition count.
     numbered = sorted_rows.join(F.broadcast(offsets), "_pid")
-    return numbered.withColumn(out, (F.col("_offset") + F.col("_idx") + 1).cast("int")).drop("_pid", "_idx", "_offset")
+    return numbered.withColumn(out, F.col("_offset") + F.col("_idx") + 1).drop("_pid", "_idx", "_offset")
 
 
 def _order(keys: Sequence[str]) -> list[Column]:

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from microtab.plans import counties, geography, housing, immigrants, ingest, lending, metros
 from microtab.session import new_run_dir
@@ -84,6 +85,7 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "microdata_rejects": ingest.microdata_rejects,
     "wide_areas": geography.wide_areas,
     "published_variables": geography.published_variables,
+    "wide_areas_with_bounds": geography.wide_areas_with_bounds,
     "boundary_areas": geography.boundary_areas,
 }
 
@@ -148,7 +150,11 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def counted(entry: tuple[str, str]) -> tuple[str, str, int]:
         name, path = entry
-        return name, path, spark.read.parquet(path).count()
+        # A delivery without rejected lines has no folder for them, so both
+        # parts are counted through the table that holds them.
+        table, _, status = path.partition("/status=")
+        rows = spark.read.parquet(table)
+        return name, path, (rows.filter(F.col("status") == status) if status else rows).count()
 
     # The two ingest jobs are the largest, so they start first.
     jobs = [(write_loans, None), (write_microdata, None)] + [(write_result, item) for item in RESULTS.items()]

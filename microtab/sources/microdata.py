@@ -141,6 +141,16 @@ def stored_records(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     return parsed.select(*cols)
 
 
+def in_key_ranges(records: DataFrame) -> DataFrame:
+    """Records dealt so that each file written holds one range of line keys.
+
+    Rows go to tasks by status, year and key, so a year's files hold separate
+    key ranges, their number follows the data, and a later look-up of some keys
+    skips the files of all others."""
+    order = [STATUS, "YEAR", KEY]
+    return records.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def write_snapshot(
     lines: DataFrame,
     layout: Sequence[Field],
@@ -167,7 +177,7 @@ def write_snapshot(
         "layout": f"{base}/layout",
         "labels": f"{base}/labels",
     }
-    stored_records(lines, layout).write.mode("errorifexists").partitionBy(STATUS, "YEAR").parquet(paths["records"])
+    in_key_ranges(stored_records(lines, layout)).write.mode("errorifexists").partitionBy(STATUS, "YEAR").parquet(paths["records"])
     layout_table.coalesce(1).write.mode("errorifexists").parquet(paths["layout"])
     labels.coalesce(1).write.mode("errorifexists").parquet(paths["labels"])
     return paths

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from microtab.sources.codebook import Field, codebook_layout, collect_layout
-from microtab.sources.microdata import KEY, STATUS, read_snapshot, stored_records
+from microtab.sources.microdata import KEY, STATUS, in_key_ranges, read_snapshot, stored_records
 
 LINE_SCHEMA = T.StructType(
     [
@@ -88,7 +88,9 @@ def stored_keys(spark: SparkSession, records_dir: str, ranges: Sequence[tuple[in
     """Keys already stored within the ranges; None before the first batch."""
     try:
         stored = spark.read.schema(KEY_SCHEMA).parquet(records_dir)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return stored.select(KEY).filter(in_ranges(ranges))
 
@@ -102,7 +104,7 @@ def upsert_batch(batch: DataFrame, layout: Sequence[Field], records_dir: str) ->
             return
         seen = stored_keys(records.sparkSession, records_dir, ranges)
         fresh = records if seen is None else records.join(seen, KEY, "left_anti")
-        fresh.write.mode("append").partitionBy(STATUS, "YEAR").parquet(records_dir)
+        in_key_ranges(fresh).write.mode("append").partitionBy(STATUS, "YEAR").parquet(records_dir)
     finally:
         records.unpersist()
 

@@ -29,6 +29,7 @@ def test_output_slot_skips_partial_and_finds_complete(spark, scratch):
 def test_report_writes_each_result_once(spark, odd, scratch):
     _leave_partial(f"{scratch}/welfare_rate_by_metro")
     out = {r.result: (r.path, r.rows) for r in report.results_report_run(spark, odd, scratch, parallel=3).collect()}
+    assert "wide_areas_with_bounds" in out
     expected = set(report.RESULTS) | {"loans_typed", "loans_rejects", "microdata_snapshot", "microdata_quarantine"}
     assert set(out) == expected
     for name, (path, rows) in out.items():

@@ -270,3 +270,23 @@ def test_overlapping_layout_falls_back_to_field_checks(spark):
     rows = {r.line_id: (r.reason, r.A, r.B) for r in parse_records(lines, layout).collect()}
     assert rows[1] == (None, 123, 34)
     assert rows[2][0] == "bad_field"
+
+
+def test_public_loan_file_without_key_keeps_every_row(spark, scratch):
+    # Application rows made up for the test; the public file has no key column.
+    with open(f"{scratch}/loans.csv", "w") as f:
+        f.write('action_taken,loan_amount_000s,applicant_race_1,msamd_name\n1,0070,5,"Reno, NV"\n1,0070,5,"Reno, NV"\n3,NA ,3,\n')
+    typed = typed_loans(read_loan_csv(spark, f"{scratch}/loans.csv")).orderBy("action_taken").collect()
+    assert [(r.action_taken, r.loan_amount_000s, r.msamd_name) for r in typed] == [
+        (1, 70, "Reno, NV"), (1, 70, "Reno, NV"), (3, None, None)]
+
+
+def test_stored_records_lie_in_separate_key_ranges(spark, scratch):
+    from microtab.sources.microdata import in_key_ranges
+
+    rows = spark.range(20_000).selectExpr("id AS line_id", "'accepted' AS status", "CAST(2011 AS INT) AS YEAR")
+    in_key_ranges(rows.repartition(7)).write.partitionBy("status", "YEAR").parquet(f"{scratch}/records")
+    files = spark.read.parquet(f"{scratch}/records").selectExpr("input_file_name() AS f", "line_id").groupBy("f")
+    ranges = sorted((r.lo, r.hi) for r in files.agg({"line_id": "min"}).withColumnRenamed("min(line_id)", "lo")
+                    .join(files.agg({"line_id": "max"}).withColumnRenamed("max(line_id)", "hi"), "f").collect())
+    assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
