@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.plans import counties, geography, housing, immigrants, ingest, lending, metros
+from microtab.plans import comparisons, counties, deliveries, geography, households, housing, immigrants, ingest, lending, metros
 from microtab.session import new_run_dir
 
 # Every batch result of the library, by table name.
@@ -87,6 +87,13 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "published_variables": geography.published_variables,
     "wide_areas_with_bounds": geography.wide_areas_with_bounds,
     "boundary_areas": geography.boundary_areas,
+    "household_table": households.household_table,
+    "welfare_rate_errors": households.welfare_rate_errors,
+    "immigrant_ownership_gap": comparisons.immigrant_ownership_gap,
+    "metro_housing_profile": comparisons.metro_housing_profile,
+    "extreme_ownership_states": comparisons.extreme_ownership_states,
+    "undocumented_codes": deliveries.undocumented_codes,
+    "approval_odds": comparisons.approval_odds,
 }
 
 

@@ -70,17 +70,23 @@ def value_labels(codebook: DataFrame) -> DataFrame:
 
 def label_lookup(codebook: DataFrame) -> DataFrame:
     """The label that decodes each (variable, integer code): the trimmed label
-    of the first entry in the variable's list whose code has that value."""
+    of the first entry in the variable's list whose code has that value.  A
+    null or blank label counts as none."""
     exploded = codebook.select(F.col("name").alias("variable"), F.posexplode("categories").alias("pos", "c"))
     entries = exploded.select(
         "variable",
         F.col("c.code").try_cast("int").alias("code_int"),
         "pos",
         F.trim(F.col("c.label")).alias("label"),
-    ).filter(F.col("code_int").isNotNull())
+    ).filter("code_int is not null and label != ''")
     return entries.groupBy("variable", "code_int").agg(F.min_by("label", "pos").alias("label"))
 
 
+def documented_codes(codebook: DataFrame) -> DataFrame:
+    """Distinct ``variable`` and integer ``code`` that have a label which is not blank."""
+    return value_labels(codebook).filter("label != ''").select("variable", F.col("code_int").alias("code")).distinct()
+
+
 def decode(
     df: DataFrame,
     lookup: DataFrame,

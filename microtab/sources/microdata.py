@@ -120,7 +120,7 @@ def read_fixed_width_text(spark: SparkSession, path: str, layout: Sequence[Field
     Returns every line with ``reason`` and the typed variables; text files
     carry no record key, so no collapsing of re-sent lines happens here.
     """
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
     return parse_records(lines, layout, keep=())
 
 
@@ -189,6 +189,11 @@ def read_stored_rejects(spark: SparkSession, records_path: str) -> DataFrame:
     return stored.select(KEY, "extract", "reason", "line")
 
 
+def as_persons(snapshot: DataFrame) -> DataFrame:
+    """Snapshot rows as respondents: the analyses know each by its ``person_id``."""
+    return snapshot.withColumnRenamed(KEY, "person_id")
+
+
 def read_snapshot(spark: SparkSession, records_path: str, layout: Sequence[Field],
                   keep: Sequence[str] = (KEY, "extract")) -> DataFrame:
     """The snapshot stored by ``write_snapshot``, columns in layout order.  The

@@ -3,10 +3,15 @@
 Every input is a Parquet table named ``<name>.parquet`` inside one data
 folder.  Reads are lazy, so filters and column choices made later reach the
 scan (``PushedFilters`` and a narrowed ``ReadSchema``).
+
+Every analysis also takes, in place of the folder, a mapping from table names to
+DataFrames, such as respondents just parsed from a delivery.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 PERSONS = "person_records"
@@ -22,6 +27,8 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Lazy scan of one stored table."""
+def read_table(spark: SparkSession, data_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Lazy scan of one stored table, or the DataFrame given for it."""
+    if isinstance(data_dir, Mapping):
+        return data_dir[name]
     return spark.read.parquet(table_path(data_dir, name))
