@@ -63,7 +63,8 @@ def _county_areas(spark: SparkSession, data_dir: str, counties: Sequence[int] |
     if counties is not None:
         wide = wide.filter(F.col("GEOID").isin(*[str(c).zfill(5) for c in counties]))
     if with_km2:
-        km2 = area_measures(read_table(spark, data_dir, BOUNDS)).select(F.col("GEOID").alias("_g"), "area_km2")
+        bounds = read_table(spark, data_dir, BOUNDS).filter("geometry is not null")
+        km2 = area_measures(bounds).select(F.col("GEOID").alias("_g"), "area_km2")
         how = "left" if counties is not None else "inner"
         wide = wide.join(km2, wide["GEOID"] == km2["_g"], how).drop("_g")
     return wide.withColumn("GEOID", F.col("GEOID").try_cast("int"))

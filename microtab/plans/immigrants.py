@@ -56,9 +56,16 @@ def cohort_filter():
     )
 
 
-def cohort_codes(spark: SparkSession, data_dir: str, columns: Sequence[str] = COHORT_COLUMNS) -> DataFrame:
-    """Cohort rows with their codes only, one per person."""
+def cohort_codes(spark: SparkSession, data_dir: str, columns: Sequence[str] = COHORT_COLUMNS,
+                 outright: bool = False) -> DataFrame:
+    """Cohort rows with their codes only, one per person.
+
+    ``outright`` keeps those who own free and clear.  Their codes come from the
+    codebook's labels, and the others leave before copies are collapsed."""
     rows = persons(spark, data_dir).filter(cohort_filter())
+    if outright:
+        named = labels(spark, data_dir).filter((F.col("variable") == "OWNERSHPD") & (F.col("label") == OUTRIGHT_LABEL))
+        rows = rows.join(F.broadcast(named.select(F.col("code_int").alias("OWNERSHPD"))), "OWNERSHPD", "left_semi")
     return one_per_key(rows.select(*dict.fromkeys([KEY, *columns])), KEY)
 
 
@@ -84,10 +91,10 @@ def decode_value_labels(
 
 
 def _counts_by_label(
-    spark: SparkSession, data_dir: str, codes: Sequence[str], extra_keys: Sequence[str] = ("YEAR",)
+    spark: SparkSession, data_dir: str, codes: Sequence[str], extra_keys: Sequence[str] = ("YEAR",), outright: bool = False
 ) -> DataFrame:
     """Cohort row counts by the labels of ``codes`` and by ``extra_keys``."""
-    rows = cohort_codes(spark, data_dir, [*codes, *extra_keys])
+    rows = cohort_codes(spark, data_dir, [*codes, *extra_keys], outright)
     by_code = rows.groupBy(*codes, *extra_keys).agg(F.count(F.lit(1)).alias("count"))
     names = {c: COHORT_LABELS[c] for c in codes}
     decoded = decode(by_code, labels(spark, data_dir), list(codes), names)
@@ -97,8 +104,8 @@ def _counts_by_label(
 def outright_owners_by_origin_state_year(spark: SparkSession, data_dir: str, threshold: int = 100) -> DataFrame:
     """Free-and-clear owners by birthplace, region, state and year, for groups
     larger than ``threshold``."""
-    counts = _counts_by_label(spark, data_dir, ["BPLD", "OWNERSHPD", "STATEFIP", "REGION"])
-    kept = counts.filter((F.col("ownership_label") == OUTRIGHT_LABEL) & (F.col("count") > threshold))
+    counts = _counts_by_label(spark, data_dir, ["BPLD", "OWNERSHPD", "STATEFIP", "REGION"], outright=True)
+    kept = counts.filter(F.col("count") > threshold)
     return kept.select("birthplace_label", "region_label", "state_label", "ownership_label", "YEAR", "count")
 
 
@@ -127,8 +134,7 @@ def stacked_outright_owner_counts(spark: SparkSession, data_dir: str, threshold:
 
 
 def _outright_counts(spark: SparkSession, data_dir: str, code: str) -> DataFrame:
-    counts = _counts_by_label(spark, data_dir, ["OWNERSHPD", code])
-    return counts.filter(F.col("ownership_label") == OUTRIGHT_LABEL).withColumnRenamed("count", "ImmigrantCount")
+    return _counts_by_label(spark, data_dir, ["OWNERSHPD", code], outright=True).withColumnRenamed("count", "ImmigrantCount")
 
 
 def outright_owners_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:

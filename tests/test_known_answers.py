@@ -157,3 +157,17 @@ def test_approval_odds_match_newton_steps(spark):
         assert found[term]["odds_ratio"] == pytest.approx(np.exp(b), rel=1e-6), term
         assert found[term]["std_error"] == pytest.approx(error, rel=1e-6), term
     assert found["race_3"]["n"] == (race == 3).sum() and found["intercept"]["n"] == 600
+
+
+def test_density_of_all_counties_leaves_out_those_without_boundary(spark, sf001):
+    shapes = spark.read.parquet(f"{sf001}/area_bounds.parquet").filter("geography = 'county' and geometry is not null").limit(2).collect()
+    first, second = (r["GEOID"] for r in shapes)
+    bounds = spark.read.parquet(f"{sf001}/area_bounds.parquet").withColumn("geometry", F.when(F.col("GEOID") == first, F.col("geometry")))
+    data = {
+        "person_records": people(spark, (2, {"STATEFIP": int(first[:2]), "COUNTYFIP": int(first[2:]), "PERWT": 50})),
+        "area_estimates": areas(spark, {first: "One County, State", second: "Two County, State"}),
+        "area_bounds": bounds,
+    }
+    (only,) = counties.county_owner_density_all(spark, data).collect()
+    assert (only["GEOID"], only["name"], only["pop"]) == (int(first), "One", 100)
+    assert only["density"] == pytest.approx(100 / only["area_km2"])
