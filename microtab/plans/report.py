@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.plans import comparisons, counties, deliveries, geography, households, housing, immigrants, ingest, lending, metros
+from microtab.operators.filters import one_per_key
+from microtab.plans.common import KEY
 from microtab.session import new_run_dir
+from microtab.sources.tables import BOUNDS, CATALOG, CODEBOOK, ESTIMATES, LINES, LOANS, PERSONS, read_table
 
 # Every batch result of the library, by table name.
 RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -132,14 +135,22 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     run, the run resumes and builds only the results not complete there.  Up to
     ``parallel`` results are written at the same time.  Row counts are read
     back from the written files, so no result is computed twice.
+
+    Most results need the respondents.  Their copies are collapsed once, into the
+    folder ``respondents``, and all results read that.
     """
     out_dir = (out_dir or new_run_dir(spark, "report")).rstrip("/")
+    tables = {name: read_table(spark, data_dir, name) for name in (PERSONS, LOANS, LINES, CODEBOOK, CATALOG, ESTIMATES, BOUNDS)}
+    people, stored = output_slot(spark, f"{out_dir}/respondents")
+    if not stored:
+        one_per_key(tables[PERSONS], KEY).write.parquet(people)
+    tables[PERSONS] = spark.read.parquet(people)
 
     def write_result(item: tuple[str, Callable[[SparkSession, str], DataFrame]]) -> list[tuple[str, str]]:
         name, build = item
         path, done = output_slot(spark, f"{out_dir}/{name}")
         if not done:
-            build(spark, data_dir).write.mode("errorifexists").parquet(path)
+            build(spark, tables).write.mode("errorifexists").parquet(path)
         return [(name, path)]
 
     def write_loans(_) -> list[tuple[str, str]]:
