@@ -4,7 +4,7 @@ Every input is a Parquet table named ``<name>.parquet`` inside one data
 folder.  Reads are lazy, so filters and column choices made later reach the
 scan (``PushedFilters`` and a narrowed ``ReadSchema``).
 
-Every analysis also takes, in place of the folder, a mapping from table names to
+All analyses but the stream ingest also take, in place of the folder, a mapping from table names to
 DataFrames, such as respondents just parsed from a delivery.
 """
 
