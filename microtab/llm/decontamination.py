@@ -2,20 +2,22 @@
 
 Texts are normalised to words: A-Z in lower case, and every ASCII character
 that is neither letter nor digit is a separator.  Each benchmark word gets a
-character of its own, so a run of words is a short string, one automaton holds
-the windows of all items, and its match positions are word numbers.
+code of three characters, so a run of words is a short string, one automaton
+holds the windows of all items, and its match positions give word numbers.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 WINDOW_WORDS = 10
 #: Benchmark words that one automaton holds; a larger benchmark is scanned in several.
@@ -26,7 +28,8 @@ _TO_WORDS = bytes(
     c if c > 127 or chr(c).isdigit() or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32 for c in range(256)
 )
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_OTHER = "\x00"
+#: The code of a word that no item holds.
+_OTHER = "\x00" * 3
 
 RESULT = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start:long,end:long>>"
 
@@ -35,29 +38,36 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_TO_WORDS).split()
 
 
+def _code(number: int) -> str:
+    """Three characters for a word's number, each place with characters of its own.
+
+    A match can thus start only at the start of a word.  The first two places
+    have 64 values, as the automaton tries the branches of a node one by one.
+    """
+    return chr(1 + number % 64) + chr(65 + number // 64 % 64) + chr(129 + number // 4096)
+
+
 class _Automaton:
-    """All windows of some items, over a private alphabet with a character for each word."""
+    """All windows of some items, each word written as its code."""
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
-        self.letters: dict[bytes, str] = {}
+        self.codes: dict[bytes, str] = {}
         owners: dict[str, set[str]] = {}
         for item_id, words in items:
             for w in words:
-                # The character after the surrogates follows the one before them.
-                n = len(self.letters) + 1
-                self.letters.setdefault(w, chr(n if n < 0xD800 else n + 0x800))
-            coded = "".join(map(self.letters.__getitem__, words))
+                self.codes.setdefault(w, _code(len(self.codes)))
+            coded = [self.codes[w] for w in words]
             for i in range(max(1, len(coded) - window + 1)):
-                owners.setdefault(coded[i : i + window], set()).add(item_id)
+                owners.setdefault("".join(coded[i : i + window]), set()).add(item_id)
         self.trie = ahocorasick.Automaton()
         for text, ids in owners.items():
-            self.trie.add_word(text, (len(text), ids))
+            self.trie.add_word(text, (len(text) // 3, ids))
         self.trie.make_automaton()
 
     def scan(self, words: list[bytes], hit: np.ndarray, found: set[str]) -> None:
-        get = self.letters.get
-        for end, (length, ids) in self.trie.iter("".join([get(w, _OTHER) for w in words])):
-            hit[end + 1 - length : end + 1] = True
+        for end, (length, ids) in self.trie.iter("".join(map(self.codes.get, words, repeat(_OTHER)))):
+            after = end // 3 + 1
+            hit[after - length : after] = True
             found |= ids
 
 
@@ -68,21 +78,20 @@ def _spans(text: str, hit: np.ndarray) -> list[dict]:
     return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in zip(edges[::2], edges[1::2])]
 
 
-def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Benchmark windows in every document.
-
-    ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
-    ``text``.  A window is ``window`` consecutive words of an item; an item
-    with fewer words is one window, and an item without words has none.
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any window that
-    occurs), ``item_ids`` (as strings, sorted) and ``spans`` (the hit passages
-    as character ranges of the original text).  Null and empty texts have no
-    words and no hits; items without an id are ignored; repeated documents
-    each get a row.
-
-    The documents are read once and never shuffled.  The benchmark, a set of
-    test questions and answers, is sent to every task as text; a task holds one
-    automaton of at most ``AUTOMATON_WORDS`` words (or one longer item) at a time.
+def benchmark_matches(text: Column, items: DataFrame, window: int = WINDOW_WORDS) -> Column:
+    """What a text shares with a benchmark: a struct of ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
+
+    ``items`` has ``item_id`` and ``text``.  A window is ``window`` consecutive
+    words of an item; an item with fewer words is one window, and an item
+    without words has none.  ``n_hit`` counts the text's words inside any window
+    that occurs, ``item_ids`` names the items found (as strings, sorted), and
+    ``spans`` are the hit passages as character ranges of the original text.
+    Null and empty texts have no words and no hits; items without an id are
+    ignored.
+
+    The benchmark, a set of test questions and answers, is sent to every task
+    as text; a task holds one automaton of at most ``AUTOMATON_WORDS`` words (or
+    one longer item) at a time.
     """
     groups: list[list[tuple[str, list[bytes]]]] = [[]]
     held = 0
@@ -96,10 +105,11 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
         groups[-1].append((row["item_id"], words))
         held += len(words)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @pandas_udf(RESULT)
+    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         only = _Automaton(groups[0], window) if len(groups) == 1 and groups[0] else None
-        for batch in batches:
-            words = [_words(t) for t in batch["text"]]
+        for texts in batches:
+            words = [_words(t) for t in texts]
             hits = [np.zeros(len(w), bool) for w in words]
             found: list[set[str]] = [set() for _ in words]
             for group in groups:
@@ -109,16 +119,22 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
                         automaton.scan(w, h, f)
             yield pd.DataFrame(
                 {
-                    "doc_id": batch["doc_id"],
                     "n_words": [len(w) for w in words],
                     "n_hit": [int(h.sum()) for h in hits],
                     "item_ids": [sorted(f) for f in found],
-                    "spans": [_spans(t, h) if h.any() else [] for t, h in zip(batch["text"], hits)],
+                    "spans": [_spans(t, h) if h.any() else [] for t, h in zip(texts, hits)],
                 }
             )
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {id_type}, {RESULT}")
+    return scan(text)
+
+
+def benchmark_overlap(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id`` and the fields of ``benchmark_matches`` for every document.
+
+    The documents are read once and never shuffled; repeated ones each get a row.
+    """
+    return docs.select("doc_id", benchmark_matches(F.col("text"), items, window).alias("matches")).select("doc_id", "matches.*")
 
 
 def overlap_report(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -133,11 +149,5 @@ def overlap_report(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark window.
-
-    The documents to remove are found by ``doc_id``; those without an id are
-    matched with each other, so one contaminated document without an id
-    removes them all.
-    """
-    hit = benchmark_overlap(docs, items).filter("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti")
+    """``docs`` without the documents that hold a benchmark window; each is judged by its own text."""
+    return docs.filter(benchmark_matches(F.col("text"), items)["n_hit"] == 0)
