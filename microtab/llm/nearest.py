@@ -37,21 +37,30 @@ def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return x
 
 
-def _candidates(vectors: np.ndarray, queries: np.ndarray, tables: int, probes: int) -> np.ndarray:
-    """Whether each query (row) meets each vector (column) in a bucket of any table."""
-    width = 1 << max(1, int(vectors.shape[1] - 1).bit_length())
+def _rotations(x: np.ndarray, tables: int) -> Iterator[np.ndarray]:
+    """The rotation of each row's unit vector in every table, padded to a power of two."""
+    width = 1 << max(1, int(x.shape[1] - 1).bit_length())
+    unit = np.pad(x / np.linalg.norm(x, axis=1, keepdims=True), ((0, 0), (0, width - x.shape[1]))).astype(np.float32)
     rng = np.random.default_rng(_SEED)
-    pad = lambda x: np.pad(x / np.linalg.norm(x, axis=1, keepdims=True), ((0, 0), (0, width - x.shape[1]))).astype(np.float32)
-    vectors, queries = pad(vectors), pad(queries)
-    met = np.zeros((len(queries), len(vectors)), bool)
     for _ in range(tables):
-        signs = rng.choice(np.array([-1, 1], np.float32), (_ROTATIONS, width))
-        axes = _rotate(vectors, signs)
-        bucket = np.abs(axes).argmax(axis=1)
-        bucket += width * (axes[np.arange(len(axes)), bucket] < 0)
-        at = _rotate(queries, signs)
+        yield _rotate(unit, rng.choice(np.array([-1, 1], np.float32), (_ROTATIONS, width)))
+
+
+def _buckets(vectors: np.ndarray, tables: int) -> list[np.ndarray]:
+    """Each vector's bucket in every table: the axis nearest to its rotation, negative ones after the positive."""
+    buckets = []
+    for axes in _rotations(vectors, tables):
+        axis = np.abs(axes).argmax(axis=1)
+        buckets.append(axis + axes.shape[1] * (axes[np.arange(len(axes)), axis] < 0))
+    return buckets
+
+
+def _candidates(buckets: list[np.ndarray], queries: np.ndarray, probes: int) -> np.ndarray:
+    """Whether each query (row) meets each vector (column) in a bucket of any table."""
+    met = np.zeros((len(queries), len(buckets[0])), bool)
+    for bucket, at in zip(buckets, _rotations(queries, len(buckets))):
         near = np.argsort(-np.concatenate((at, -at), axis=1), axis=1)[:, :probes]
-        looks = np.zeros((len(queries), 2 * width), bool)
+        looks = np.zeros((len(queries), 2 * at.shape[1]), bool)
         np.put_along_axis(looks, near, True, axis=1)
         met |= looks[:, bucket]
     return met
@@ -63,10 +72,11 @@ def _best(left: pd.DataFrame, right: pd.DataFrame, k: int, tables: int, probes:
         a, b = (x[x["embedding"].map(len) == width].sort_values("vec_id") for x in (left, right))
         vectors, ids = np.stack(a["embedding"].to_numpy()).astype(float), a["vec_id"].to_numpy()
         norms = np.sqrt((vectors * vectors).sum(axis=1))
+        buckets = _buckets(vectors, tables)
         queries = np.stack(b["embedding"].to_numpy()).astype(float)
         for start in range(0, len(b), 256):
             some = queries[start : start + 256]
-            met = _candidates(vectors, some, tables, probes)
+            met = _candidates(buckets, some, probes)
             for query_id, query, row in zip(b["vec_id"].to_numpy()[start:], some, met):
                 found = np.flatnonzero(row & (ids != query_id))
                 if len(found) < k:
