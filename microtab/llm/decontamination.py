@@ -50,9 +50,9 @@ def _code(number: int) -> str:
 class _Automaton:
     """All windows of some items, each word written as its code."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.codes: dict[bytes, str] = {}
-        owners: dict[str, set[str]] = {}
+        owners: dict[str, set[str | None]] = {}
         for item_id, words in items:
             for w in words:
                 self.codes.setdefault(w, _code(len(self.codes)))
@@ -64,7 +64,7 @@ class _Automaton:
             self.trie.add_word(text, (len(text) // 3, ids))
         self.trie.make_automaton()
 
-    def scan(self, words: list[bytes], hit: np.ndarray, found: set[str]) -> None:
+    def scan(self, words: list[bytes], hit: np.ndarray, found: set[str | None]) -> None:
         for end, (length, ids) in self.trie.iter("".join(map(self.codes.get, words, repeat(_OTHER)))):
             after = end // 3 + 1
             hit[after - length : after] = True
@@ -86,16 +86,16 @@ def benchmark_matches(text: Column, items: DataFrame, window: int = WINDOW_WORDS
     without words has none.  ``n_hit`` counts the text's words inside any window
     that occurs, ``item_ids`` names the items found (as strings, sorted), and
     ``spans`` are the hit passages as character ranges of the original text.
-    Null and empty texts have no words and no hits; items without an id are
-    ignored.
+    Null and empty texts have no words and no hits; items without an id count
+    as hits and spans but have no name to list.
 
     The benchmark, a set of test questions and answers, is sent to every task
     as text; a task holds one automaton of at most ``AUTOMATON_WORDS`` words (or
     one longer item) at a time.
     """
-    groups: list[list[tuple[str, list[bytes]]]] = [[]]
+    groups: list[list[tuple[str | None, list[bytes]]]] = [[]]
     held = 0
-    for row in items.select(F.col("item_id").cast("string"), "text").filter("item_id is not null").toLocalIterator():
+    for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = _words(row["text"])
         if not words:
             continue
@@ -111,7 +111,7 @@ def benchmark_matches(text: Column, items: DataFrame, window: int = WINDOW_WORDS
         for texts in batches:
             words = [_words(t) for t in texts]
             hits = [np.zeros(len(w), bool) for w in words]
-            found: list[set[str]] = [set() for _ in words]
+            found: list[set[str | None]] = [set() for _ in words]
             for group in groups:
                 if group:
                     automaton = only or _Automaton(group, window)
@@ -121,7 +121,7 @@ def benchmark_matches(text: Column, items: DataFrame, window: int = WINDOW_WORDS
                 {
                     "n_words": [len(w) for w in words],
                     "n_hit": [int(h.sum()) for h in hits],
-                    "item_ids": [sorted(f) for f in found],
+                    "item_ids": [sorted(f - {None}) for f in found],
                     "spans": [_spans(t, h) if h.any() else [] for t, h in zip(texts, hits)],
                 }
             )
