@@ -22,7 +22,7 @@ GRAMS = (3, 4, 5)
 BUCKETS = 1 << 20
 #: Most labelled texts of each class that the classifier is fitted on.
 TEXTS_PER_CLASS = 2_000
-#: An n-gram counts when so many of the labelled texts hold it.
+#: An n-gram counts when so many of the labelled texts hold it, or a third of the toxic ones if that is less.
 MIN_TEXTS = 8
 #: Texts added to the counts of every n-gram, in the proportion of the classes.
 SMOOTHING = 5
@@ -101,7 +101,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = TEXTS_PER_
     ratio = np.log(rates[1] / rates[0])
 
     # An n-gram of very few texts says more about those texts than about toxicity.
-    telling = (np.abs(ratio) > MIN_RATIO) & (occurs[0] + occurs[1] >= MIN_TEXTS)
+    fewest = min(MIN_TEXTS, max(2, len(texts[1]) // 3))
+    telling = (np.abs(ratio) > MIN_RATIO) & (occurs[0] + occurs[1] >= fewest)
     used = np.flatnonzero(telling)
     place = np.zeros(BUCKETS, np.int32)
     place[used] = np.arange(len(used))
