@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.llm import decontamination, mixing, nearest, pages, personal_data, quality, sharding, simhash, tokens, toxicity
+from microtab.llm import decontamination, lines, mixing, nearest, pages, personal_data, quality, sharding, simhash, tokens, toxicity
 from microtab.sources.tables import read_table
 
 
@@ -57,3 +57,8 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document and of its lines."""
     return tokens.token_counts(read_table(spark, data_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that many documents share."""
+    return lines.line_report(read_table(spark, data_dir, "documents"))
