@@ -159,7 +159,8 @@ def _pieces(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
             "hi": F.expr(f"least(stream_start + size - block * {BLOCK_WORDS}, {BLOCK_WORDS})"),
         }
     )
-    taken = blocks.join(draw_slots(targets, seed), ["source_no", "block"], "left")
+    # Spark takes the slots for as few as the sources they are made from, and would broadcast them.
+    taken = blocks.join(draw_slots(targets, seed).hint("merge"), ["source_no", "block"], "left")
     n_words = F.least("hi", "slot_words") - F.col("lo")
     return taken.withColumns(
         {
@@ -173,7 +174,8 @@ def mix_report(docs: DataFrame, seed: int = 17, **targets_by) -> DataFrame:
     """Words the mix takes of every document, repeats counted.
 
     Takes ``doc_id``, ``text`` and ``source`` and returns ``doc_id``,
-    ``size``, ``source_size``, ``target`` and ``taken``.  Documents without
+    ``size``, ``source_size``, ``target``, ``taken`` and ``out_shard``, the
+    first shard of the mix that holds words of it (null if none does).  Documents without
     words (null, empty or blank texts) have size 0 and nothing taken; a null
     source is a source of its own; repeated rows are documents of their own.
     """
@@ -183,13 +185,14 @@ def mix_report(docs: DataFrame, seed: int = 17, **targets_by) -> DataFrame:
     pieces = _pieces(sized, targets, seed)
     taken = (
         pieces.groupBy(*keys, "source_no", "stream_start")
-        .agg(F.coalesce(F.sum("piece_words"), F.lit(0)).cast("long").alias("taken"))
-        .select(*keys, "taken")
+        .agg(F.coalesce(F.sum("piece_words"), F.lit(0)).cast("long").alias("taken"),
+             F.min(F.when(F.col("piece_words").isNotNull(), F.col("out_shard"))).alias("out_shard"))
+        .select(*keys, "taken", "out_shard")
     )
     empty = sized.filter("size = 0").join(
         targets.withColumnRenamed("source", "target_source"), F.col("source").eqNullSafe(F.col("target_source"))
     )
-    return taken.unionByName(empty.select(*keys, F.lit(0).cast("long").alias("taken")))
+    return taken.unionByName(empty.select(*keys, F.lit(0).cast("long").alias("taken")), allowMissingColumns=True)
 
 
 def mix_documents(docs: DataFrame, seed: int = 17, **targets_by) -> DataFrame:
@@ -199,6 +202,9 @@ def mix_documents(docs: DataFrame, seed: int = 17, **targets_by) -> DataFrame:
     the white space after them; a document taken whole keeps its text as it
     is.  Documents of which nothing is taken are absent, and so are documents
     without words.  ``n_chars``, where present, follows the text.
+
+    Rows lie in the order drawn: each shard of the mix is in one partition, and
+    there a row stands at the slot of its first words.
     """
     sized = _sized(docs)
     runs = (
@@ -208,8 +214,12 @@ def mix_documents(docs: DataFrame, seed: int = 17, **targets_by) -> DataFrame:
         .agg(
             F.sum("piece_words").alias("mix_words"),
             F.array_sort(F.collect_list(F.struct("piece_start", "piece_words"))).alias("mix_pieces"),
+            F.min_by(F.struct("out_shard", "out_slot"), "piece_start").alias("mix_place"),
+        )
+        .select(
+            F.col("row_key").alias("mix_key"), "mix_words", "mix_pieces", F.col("size").alias("mix_size"),
+            F.col("mix_place.out_shard").alias("mix_shard"), F.col("mix_place.out_slot").alias("mix_slot"),
         )
-        .select(F.col("row_key").alias("mix_key"), "mix_words", "mix_pieces", F.col("size").alias("mix_size"))
     )
     texts = docs.withColumn("mix_row", F.xxhash64("doc_id", "source", "text")).dropDuplicates(["mix_row"])
     mixed = texts.join(runs, F.col("mix_row") == F.col("mix_key"))
@@ -223,4 +233,4 @@ def mix_documents(docs: DataFrame, seed: int = 17, **targets_by) -> DataFrame:
     mixed = mixed.withColumn("text", F.when(F.col("mix_words") == F.col("mix_size"), F.col("text")).otherwise(part))
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return mixed.select(*docs.columns)
+    return mixed.repartition("mix_shard").sortWithinPartitions("mix_shard", "mix_slot").select(*docs.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A run of white space after which a text is cut.
+LONG_RUN = re.compile(r"\s{500000}")
 #: Sections that a boundary-crossing token can go to.
 RULES = ("first", "last")
 
@@ -33,6 +36,15 @@ def _encoding(ranks: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={}), lengths
 
 
+def _parts(text: str) -> Iterator[str]:
+    """``text`` cut inside very long runs of white space, which overflow the splitting pattern."""
+    start = 0
+    for run in LONG_RUN.finditer(text):
+        yield text[start : run.end()]
+        start = run.end()
+    yield text[start:]
+
+
 def _section_counts(data: bytes, token_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens of each line of a text; a line ends after its line feed."""
     ends = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) == 10) + 1, len(data))
@@ -48,7 +60,9 @@ def token_counts(docs: DataFrame, rank_file: str | None = None, rule: str = "fir
     A token that crosses a boundary counts for the section of its first byte
     (``rule="first"``) or its last one (``"last"``), so the sections' counts
     always add up to ``n_tokens``.  A null or empty text has no tokens and one
-    empty section; repeated documents each get a row.
+    empty section; repeated documents each get a row.  White space is cut
+    after every 500,000 characters in a row before it is encoded, which can add
+    a token there.
 
     ``rank_file`` names a byte-pair vocabulary as lines of a token in base64
     and its rank; by default the one in the folder ``TOKENIZER_DIR``.  The
@@ -64,7 +78,7 @@ def token_counts(docs: DataFrame, rank_file: str | None = None, rule: str = "fir
         for batch in batches:
             sections = []
             for text in batch["text"]:
-                tokens = np.asarray(encoder.encode_ordinary(text or ""), np.int64)
+                tokens = np.asarray([t for part in _parts(text or "") for t in encoder.encode_ordinary(part)], np.int64)
                 sections.append(_section_counts((text or "").encode(), np.cumsum(lengths[tokens]), rule))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "section_tokens": sections})
 
