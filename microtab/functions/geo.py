@@ -52,7 +52,8 @@ def part_area_m2(part: Column, radius: float = EARTH_RADIUS_M) -> Column:
     """Outline area minus the area of every hole of one part."""
     areas = F.transform(part, lambda r: ring_area_m2(r, radius))
     holes = F.aggregate(F.slice(areas, 2, F.greatest(F.size(areas) - 1, F.lit(0))), F.lit(0.0), lambda a, x: a + x)
-    return F.element_at(areas, 1) - holes
+    # A part without rings encloses nothing.
+    return F.coalesce(F.when(F.size(areas) == 0, F.lit(0.0)), F.get(areas, 0) - holes)
 
 
 def area_km2(geometry: Column | str, radius: float = EARTH_RADIUS_M) -> Column:

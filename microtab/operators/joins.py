@@ -9,8 +9,9 @@ measured size is small and shuffles otherwise.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,9 +45,26 @@ def attach(
     summary_rows_bound: int | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Attach one summary row per key to every detail row (many-to-one)."""
+    """Attach one summary row per key to every detail row (many-to-one).
+
+    A null key matches a null key, since grouping gives nulls a group too."""
     keys = [on] if isinstance(on, str) else list(on)
-    return detail.join(maybe_broadcast(summary, summary_rows_bound), keys, how)
+    summary = summary.withColumnsRenamed({k: f"_on_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_on_{k}")) for k in keys])
+    return detail.join(maybe_broadcast(summary, summary_rows_bound), same, how).drop(*[f"_on_{k}" for k in keys])
+
+
+def with_group_statistics(
+    rows: DataFrame, by: str | Sequence[str], *statistics: Column, groups_bound: int | None = None
+) -> DataFrame:
+    """Every distinct row of ``rows`` with statistics of its group.
+
+    Exact copies are removed by grouping on every column.  No column can then be
+    pruned from one of the two uses of the rows, so Spark shuffles them once and
+    reads that shuffle again for the statistics."""
+    single = rows.distinct()
+    keys = [by] if isinstance(by, str) else list(by)
+    return attach(single, single.groupBy(*keys).agg(*statistics), keys, groups_bound)
 
 
 def fan_out_join(

@@ -4,9 +4,9 @@ Design notes for large inputs:
 
 * A grand total is a scalar subquery, computed once and handed to every task
   as a constant; no single-partition window and no join is needed.
-* Top-n per group over detail rows never sorts a whole group: each group is
-  first reduced to its distinct values with counts, the ``n`` best values are
-  found there, and only rows holding those values are kept by a join.
+* Top-n per group over detail rows never sorts a whole group: the ``n`` best
+  values are found among each group's distinct values, and rows below them are
+  dropped before anything is shuffled.
 * Global row numbers over unbounded inputs use a range-partitioned sort and
   per-partition offsets instead of a single-partition window.
 """
@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from microtab.operators.joins import attach
 from microtab.session import ensure_checkpoint_dir
 
 
@@ -76,30 +77,33 @@ def top_rows_with_ties(
     n: int,
     out: str = "rank",
     groups_bound: int | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Detail rows whose ``value`` ranks in the top ``n`` of their group, keeping
     every row tied at the cut.
 
-    Rank is 1 + the number of rows with a strictly larger value.  Each group is
-    reduced to ``(value, count)`` pairs; the ``n`` largest distinct values are
-    the only candidates, and their ranks follow from the counts.  The detail
-    rows are then matched to the surviving ``(group, value)`` pairs.  When the
-    number of groups is known to be bounded (``groups_bound``), the pairs, at
-    most ``n`` per group, are broadcast.
+    Rank is 1 + the number of rows with a strictly larger value.  The ``n``
+    largest distinct values of a group hold all candidates, so one pass over the
+    distinct values finds each group's cut, and a second one drops the rows below
+    it before anything else is done with them.  With ``copies``, exact copies
+    count as one row; they cannot move the cut, so they are removed from the few
+    rows above it only.  When the number of groups is known to be bounded
+    (``groups_bound``), the cuts and the ranked values are broadcast.
     """
     keys = list(by)
     rows = df.filter(F.col(value).isNotNull())
-    counts = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(F.col(value).desc())
-    best = counts.withColumn("_dense", F.dense_rank().over(w)).filter(F.col("_dense") <= n)
+    values = rows.select(*keys, value).distinct().withColumn("_dense", F.dense_rank().over(w)).filter(F.col("_dense") <= n)
+    cuts = values.groupBy(*keys).agg(F.min(value).alias("_cut"))
+    high = attach(rows, cuts, keys, groups_bound, how="inner").filter(F.col(value) >= F.col("_cut")).drop("_cut")
+    if copies:
+        high = high.distinct()
+    counts = high.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    ranked = best.withColumn(out, F.coalesce(before, F.lit(0)) + 1).filter(F.col(out) <= n)
+    ranked = counts.withColumn(out, F.coalesce(before, F.lit(0)) + 1).filter(F.col(out) <= n)
     # Cast after the cut: more people can tie above it than an int can count.
-    ranked = ranked.withColumn(out, F.col(out).cast("int"))
-    cut = ranked.select(*keys, value, out)
-    if groups_bound is not None:
-        cut = F.broadcast(cut)
-    return rows.join(cut, [*keys, value], "inner")
+    ranked = ranked.select(*keys, value, F.col(out).cast("int").alias(out))
+    return attach(high, ranked, [*keys, value], groups_bound, how="inner")
 
 
 def stack_totals(

@@ -66,14 +66,19 @@ def housing_filter(year: int | None = 2011) -> Column:
     return all_of(*conds)
 
 
-def housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[str], year: int | None = 2011,
-                 extra: Column | None = None) -> DataFrame:
-    """Housing-sample rows with the given columns, one per person."""
+def delivered_housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[str], year: int | None = 2011,
+                           extra: Column | None = None) -> DataFrame:
+    """Housing-sample rows with the given columns as delivered, copies included."""
     cond = housing_filter(year)
     if extra is not None:
         cond = cond & extra
-    cols = list(dict.fromkeys([KEY, *columns]))
-    return one_per_key(persons(spark, data_dir).filter(cond).select(*cols), KEY)
+    return persons(spark, data_dir).filter(cond).select(*dict.fromkeys([KEY, *columns]))
+
+
+def housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[str], year: int | None = 2011,
+                 extra: Column | None = None) -> DataFrame:
+    """Housing-sample rows with the given columns, one per person."""
+    return one_per_key(delivered_housing_rows(spark, data_dir, columns, year, extra), KEY)
 
 
 def complete_housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[str],

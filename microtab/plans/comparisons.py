@@ -8,7 +8,7 @@ further steps work on those.
 
 from __future__ import annotations
 
-from py4j.protocol import Py4JJavaError
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -147,13 +147,14 @@ def approval_odds(spark: SparkSession, data_dir: str) -> DataFrame:
             F.log("applicant_income_000s").alias("log_income"), F.log("loan_amount_000s").alias("log_amount"),
             *[(F.col("applicant_race_1") == race).cast("double").alias(f"race_{race}") for race in others],
         )
-        fit = GeneralizedLinearRegression(
+        regression = GeneralizedLinearRegression(
             family="binomial", link="logit", labelCol="ap", weightCol="n", featuresCol="terms", maxIter=100, tol=1e-10
-        ).fit(VectorAssembler(inputCols=terms, outputCol="terms").transform(rows))
+        )
         try:
+            fit = regression.fit(VectorAssembler(inputCols=terms, outputCol="terms").transform(rows))
             errors = list(fit.summary.coefficientStandardErrors)
             odds = [*fit.coefficients.toArray().tolist(), fit.intercept]
-        except Py4JJavaError:  # Spark gives no errors when the terms depend on each other
+        except UnsupportedOperationException:  # Spark gives no errors when the terms depend on each other
             pass
     found = spark.createDataFrame(
         list(zip([*terms, "intercept"], [*n, sum(sizes.values())], odds, errors)), "term string, n bigint, b double, std_error double"

@@ -100,8 +100,8 @@ WITH sample AS (
     AND INCWELFR <> 99999 AND MET2013 <> 0 AND POVERTY <> 0),
 rates AS (SELECT STATEFIP, sum(w) AS total, sum(w * flag) / nullif(sum(w), 0) AS rate FROM sample GROUP BY 1),
 units AS (
-  SELECT STATEFIP, SERIAL, rate, total, sum(w * (flag - rate)) AS z
-  FROM sample JOIN rates USING (STATEFIP) GROUP BY ALL),
+  SELECT sample.STATEFIP, SERIAL, rate, total, sum(w * (flag - rate)) AS z
+  FROM sample JOIN rates ON sample.STATEFIP IS NOT DISTINCT FROM rates.STATEFIP GROUP BY ALL),
 errors AS (
   SELECT STATEFIP, count(*) AS households, rate,
          CASE WHEN count(*) > 1 AND total > 0

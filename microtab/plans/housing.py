@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from microtab.functions.recode import flag, percent_text
 from microtab.operators.aggregates import ratio, weighted_share
 from microtab.operators.bins import equal_width_bins
-from microtab.operators.joins import attach, fan_out_join, left_join_on
+from microtab.operators.joins import fan_out_join, left_join_on, with_group_statistics
 from microtab.operators.windows import number_small, share_of_total
 from microtab.plans.common import (
     POVERTY_BANDS,
     STATE_CODES,
     band_order,
     complete_housing_rows,
+    delivered_housing_rows,
     housing_rows,
     owner_flag,
     poverty_band,
@@ -72,9 +73,9 @@ def welfare_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welfare_rate_on_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every housing-sample person with a 0/1 welfare flag and their state's rate."""
-    people = housing_rows(spark, data_dir, ["STATEFIP", "HHWT", "INCWELFR"])
-    rates = people.groupBy("STATEFIP").agg(weighted_share(welfare_flag(), "HHWT").alias("state_rate"))
-    out = attach(people, rates, "STATEFIP", summary_rows_bound=STATE_CODES)
+    people = delivered_housing_rows(spark, data_dir, ["STATEFIP", "HHWT", "INCWELFR"])
+    rate = weighted_share(welfare_flag(), "HHWT").alias("state_rate")
+    out = with_group_statistics(people, "STATEFIP", rate, groups_bound=STATE_CODES)
     return out.select("person_id", "STATEFIP", "HHWT", flag(welfare_flag()).alias("welfare"), "state_rate")
 
 
@@ -265,7 +266,7 @@ WITH h AS ({HOUSING_SQL}),
 r AS (SELECT STATEFIP, {WELFARE_RATE_EXPR} AS state_rate FROM h GROUP BY STATEFIP)
 SELECT h.person_id, h.STATEFIP, h.HHWT, CAST(CASE WHEN h.INCWELFR > 0 THEN 1 ELSE 0 END AS INTEGER) AS welfare,
        r.state_rate
-FROM h LEFT JOIN r ON h.STATEFIP = r.STATEFIP
+FROM h LEFT JOIN r ON h.STATEFIP IS NOT DISTINCT FROM r.STATEFIP
 """
 
 WELFARE_RATE_STATE_AREAS_SQL = f"""

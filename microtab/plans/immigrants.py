@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import share_if, weighted_share
 from microtab.operators.filters import all_of, in_codes, one_per_key
-from microtab.operators.joins import attach
+from microtab.operators.joins import with_group_statistics
 from microtab.operators.windows import stack_totals
 from microtab.plans.common import KEY, persons
 from microtab.sources.codebook import decode, label_lookup
@@ -152,15 +152,15 @@ def outright_owners_by_state_year(
     return kept.select("state_label", "YEAR", "ImmigrantCount")
 
 
-def outright_rates(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("REGION", "YEAR").agg(
-        share_if(F.col("OWNERSHPD") == OUTRIGHT_CODE).alias("HomeownershipRate")
-    )
+def outright_rate() -> Column:
+    """Unweighted share owning free and clear."""
+    return share_if(F.col("OWNERSHPD") == OUTRIGHT_CODE).alias("HomeownershipRate")
 
 
 def outright_rate_by_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted share owning free and clear per region code and year."""
-    return outright_rates(cohort_codes(spark, data_dir, ["REGION", "YEAR", "OWNERSHPD"]))
+    rows = cohort_codes(spark, data_dir, ["REGION", "YEAR", "OWNERSHPD"])
+    return rows.groupBy("REGION", "YEAR").agg(outright_rate())
 
 
 def outright_rate_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,9 +188,8 @@ def outright_rate_region_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def outright_rate_on_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort member with the free-and-clear rate of their region and year."""
-    rows = cohort_codes(spark, data_dir, ["REGION", "YEAR", "OWNERSHPD", "STATEFIP"])
-    rates = outright_rates(rows)
-    out = attach(rows, rates, ["REGION", "YEAR"], summary_rows_bound=REGION_YEAR_ROWS)
+    rows = persons(spark, data_dir).filter(cohort_filter()).select(KEY, "REGION", "YEAR", "OWNERSHPD", "STATEFIP")
+    out = with_group_statistics(rows, ["REGION", "YEAR"], outright_rate(), groups_bound=REGION_YEAR_ROWS)
     names = {"REGION": "region_label", "STATEFIP": "state_label"}
     out = decode(out, labels(spark, data_dir), list(names), names)
     return out.select("person_id", "REGION", "YEAR", "region_label", "state_label", "HomeownershipRate")
@@ -322,7 +321,7 @@ FROM p JOIN r ON p.REGION = r.REGION GROUP BY p.region_label
 OUTRIGHT_RATE_ON_PEOPLE_SQL = f"""
 WITH r AS ({OUTRIGHT_RATE_BY_REGION_YEAR_SQL})
 SELECT p.person_id, p.REGION, p.YEAR, p.region_label, p.state_label, r.HomeownershipRate
-FROM ({IMMIGRANT_COHORT_SQL}) p LEFT JOIN r ON p.REGION = r.REGION AND p.YEAR = r.YEAR
+FROM ({IMMIGRANT_COHORT_SQL}) p LEFT JOIN r ON p.REGION IS NOT DISTINCT FROM r.REGION AND p.YEAR = r.YEAR
 """
 
 WEIGHTED_OUTRIGHT_RATE_BY_REGION_YEAR_SQL = f"""

@@ -90,13 +90,17 @@ def population_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("AGE").agg(F.sum("PERWT").alias("pop"))
 
 
-def worker_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metro residents aged 31 to 55 with an occupation, with five-year age bands."""
+def delivered_workers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the worker cohort as delivered, copies included."""
     rows = persons(spark, data_dir).filter(
         (F.col("MET2013") != 0) & F.col("AGE").between(31, 55) & (F.col("OCC") != 0)
     )
-    rows = one_per_key(rows.select(*WORKER_COLUMNS[:-1]), KEY)
-    return rows.withColumn("age_range", bands(F.col("AGE"), AGE_BANDS, default="False"))
+    return rows.select(*WORKER_COLUMNS[:-1]).withColumn("age_range", bands(F.col("AGE"), AGE_BANDS, default="False"))
+
+
+def worker_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metro residents aged 31 to 55 with an occupation, with five-year age bands."""
+    return one_per_key(delivered_workers(spark, data_dir), KEY)
 
 
 def top_occupations_by_age_band(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -107,8 +111,8 @@ def top_occupations_by_age_band(spark: SparkSession, data_dir: str, n: int = 3)
 
 def top_earners_by_age_band(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` highest-income people per age band, with everyone tied at the cut."""
-    workers = worker_cohort(spark, data_dir)
-    top = top_rows_with_ties(workers, ["age_range"], "INCTOT", n, groups_bound=len(AGE_BANDS) + 1)
+    workers = delivered_workers(spark, data_dir).select("age_range", KEY, "OCC", "INCTOT", "PERWT")
+    top = top_rows_with_ties(workers, ["age_range"], "INCTOT", n, groups_bound=len(AGE_BANDS) + 1, copies=True)
     return top.select("age_range", "person_id", "OCC", "INCTOT", "PERWT", "rank")
 
 
