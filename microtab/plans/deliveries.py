@@ -17,7 +17,11 @@ from microtab.session import new_run_dir
 from microtab.sources.codebook import codebook_layout, collect_layout, decode, documented_codes, label_lookup, read_ddi_codebook
 from microtab.sources.loans import FIELDS, read_loan_csv, rejected_counts, typed_loans_with_rejects
 from microtab.sources.microdata import STATUS, as_persons, read_fixed_width_text
-from microtab.sources.tables import CODEBOOK, PERSONS, read_table
+from microtab.sources.snapshot_store import DELIVERY, merge_segments, read_store, store_delivery
+from microtab.sources.tables import CODEBOOK, LINES, PERSONS, read_table
+
+# Seconds in a day.
+DAY = 86_400
 
 # Variables that a loaded extract gets label columns for.
 LABELLED = ("STATEFIP", "REGION", "OWNERSHPD", "BPLD")
@@ -42,6 +46,33 @@ def delivery_welfare_rates(spark: SparkSession, data_dir: str, out_dir: str | No
     return ranked.select("position", "STATEFIP", "persons", "rate")
 
 
+def snapshot_weekly_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Survey lines stored week by week in one snapshot, and what each survey year of it holds.
+
+    A delivery is what arrived from a Monday to the next one in UTC; the oldest
+    is stored first, and a line sent again stays with the first.  ``deliveries``
+    counts the weeks that brought records of a year, ``files`` its data files
+    after the last merge.  With the ``out_dir`` of a stopped run, the run is
+    completed.
+    """
+    base = out_dir or new_run_dir(spark, "deliveries")
+    layout = collect_layout(codebook_layout(read_table(spark, data_dir, CODEBOOK)))
+    lines = read_table(spark, data_dir, LINES)
+    # The first Monday of Unix time is its fifth day.
+    week = F.floor((F.unix_seconds("received_at") - 4 * DAY) / (7 * DAY))
+    for r in lines.select(week.alias("week")).distinct().orderBy("week").collect():
+        start = (r["week"] * 7 + 4) * DAY
+        arrived = (F.col("received_at") >= F.timestamp_seconds(F.lit(start))) & (
+            F.col("received_at") < F.timestamp_seconds(F.lit(start + 7 * DAY)))
+        store_delivery(spark, base, lines.filter(arrived), layout, r["week"])
+    merge_segments(spark, base, layout)
+    stored = read_store(spark, base, layout).filter(F.col(STATUS) == "accepted")
+    return stored.withColumn("file", F.col("_metadata.file_path")).groupBy("YEAR").agg(
+        F.count(F.lit(1)).alias("persons"), F.sum("PERWT").alias("population"),
+        F.count_distinct(DELIVERY).alias("deliveries"), F.count_distinct("file").alias("files"),
+    )
+
+
 def load_survey_extract(spark: SparkSession, codebook_path: str, text_path: str, out_dir: str | None = None) -> DataFrame:
     """Typed respondents with value labels from a DDI XML codebook and its fixed-width text.
 

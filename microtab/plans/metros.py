@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from microtab.functions.recode import bands
 from microtab.operators.aggregates import approx_median, exact_median, mean, weighted_mean, weighted_median
 from microtab.operators.filters import complete_cases, drop_sentinels, one_per_key
+from microtab.operators.matching import nearest_donor
 from microtab.operators.windows import number_small, rank_within, top_rows_with_ties
 from microtab.plans.common import KEY, PERSON_COLUMNS, persons
 
@@ -40,6 +41,9 @@ DEFAULT_SENTINELS = {
     "STATEFIP": (97, 99),
 }
 
+# Code of a personal income that does not apply.
+NO_INCOME = 9999999
+
 WORKER_COLUMNS = ("person_id", "YEAR", "STATEFIP", "MET2013", "AGE", "OCC", "INCTOT", "PERWT", "age_range")
 
 
@@ -90,12 +94,12 @@ def population_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("AGE").agg(F.sum("PERWT").alias("pop"))
 
 
-def delivered_workers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the worker cohort as delivered, copies included."""
+def delivered_workers(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Rows of the worker cohort as delivered, copies included, with further columns if asked for."""
     rows = persons(spark, data_dir).filter(
         (F.col("MET2013") != 0) & F.col("AGE").between(31, 55) & (F.col("OCC") != 0)
     )
-    return rows.select(*WORKER_COLUMNS[:-1]).withColumn("age_range", bands(F.col("AGE"), AGE_BANDS, default="False"))
+    return rows.select(*WORKER_COLUMNS[:-1], *more).withColumn("age_range", bands(F.col("AGE"), AGE_BANDS, default="False"))
 
 
 def worker_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +107,27 @@ def worker_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_per_key(delivered_workers(spark, data_dir), KEY)
 
 
+def worker_incomes_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incomes of the worker cohort, missing ones taken from the most similar worker.
+
+    A donor is of the same survey year, age band and occupation, or of any
+    occupation where that one has no known income, and has the closest household
+    income.  ``donor_id`` tells whose income it is; known incomes have none.
+    """
+    missing = F.col("INCTOT").isNull() | (F.col("INCTOT") == NO_INCOME)
+    rows = one_per_key(delivered_workers(spark, data_dir, "HHINCOME"), KEY).select(KEY, "YEAR", "age_range", "OCC", "INCTOT", "HHINCOME")
+    known = rows.filter(~missing)
+    alike = ["YEAR", "age_range", "OCC"]
+    donor = F.struct(F.col(KEY).alias("id"), F.col("INCTOT").alias("income"))
+    filled = nearest_donor(rows.filter(missing), known, alike, "HHINCOME", donor, "same_work")
+    filled = nearest_donor(filled, known, alike[:2], "HHINCOME", donor, "any_work")
+    given = F.coalesce("same_work", "any_work")
+    columns = [KEY, *alike]
+    return known.select(*columns, "INCTOT", F.lit(None).cast("bigint").alias("donor_id")).unionByName(
+        filled.select(*columns, given["income"].alias("INCTOT"), given["id"].alias("donor_id"))
+    )
+
+
 def top_occupations_by_age_band(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most populous occupations per age band (weighted), with ties."""
     pops = worker_cohort(spark, data_dir).groupBy("age_range", "OCC").agg(F.sum("PERWT").alias("pop"))
@@ -228,6 +253,17 @@ SELECT person_id, YEAR, STATEFIP, MET2013, AGE, OCC, INCTOT, PERWT,
 FROM (SELECT DISTINCT * FROM person_records WHERE MET2013 <> 0 AND AGE BETWEEN 31 AND 55 AND OCC <> 0)
 """
 
+WORKER_INCOMES_FILLED_SQL = f"""
+WITH w AS (SELECT c.*, p.HHINCOME, coalesce(c.INCTOT = 9999999, true) AS missing
+           FROM ({WORKER_COHORT_SQL}) c JOIN (SELECT DISTINCT person_id, HHINCOME FROM person_records) p USING (person_id)),
+pairs AS (SELECT m.person_id, d.person_id AS donor_id, d.INCTOT,
+                 row_number() OVER (PARTITION BY m.person_id
+                   ORDER BY m.OCC <> d.OCC, abs(m.HHINCOME - d.HHINCOME), d.person_id) AS place
+          FROM w m JOIN w d ON m.YEAR = d.YEAR AND m.age_range = d.age_range WHERE m.missing AND NOT d.missing)
+SELECT w.person_id, w.YEAR, w.age_range, w.OCC, CASE WHEN missing THEN p.INCTOT ELSE w.INCTOT END AS INCTOT, p.donor_id
+FROM w LEFT JOIN pairs p ON p.person_id = w.person_id AND place = 1
+"""
+
 TOP_OCCUPATIONS_BY_AGE_BAND_SQL = f"""
 WITH p AS (SELECT age_range, OCC, CAST(SUM(PERWT) AS DECIMAL(20,2)) AS pop FROM ({WORKER_COHORT_SQL}) GROUP BY 1, 2),
 r AS (SELECT *, CAST(RANK() OVER (PARTITION BY age_range ORDER BY pop DESC) AS INTEGER) AS rank

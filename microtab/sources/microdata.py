@@ -151,6 +151,16 @@ def in_key_ranges(records: DataFrame) -> DataFrame:
     return records.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def write_records(records: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write stored records in folders by status and year.
+
+    Each file carries a Bloom filter of its line keys, which tells a look-up of
+    a few scattered keys that a file has none of them."""
+    writer = records.write.mode(mode).partitionBy(STATUS, "YEAR")
+    writer = writer.option(f"parquet.bloom.filter.enabled#{KEY}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+    writer.parquet(path)
+
+
 def write_snapshot(
     lines: DataFrame,
     layout: Sequence[Field],
@@ -177,7 +187,7 @@ def write_snapshot(
         "layout": f"{base}/layout",
         "labels": f"{base}/labels",
     }
-    in_key_ranges(stored_records(lines, layout)).write.mode("errorifexists").partitionBy(STATUS, "YEAR").parquet(paths["records"])
+    write_records(in_key_ranges(stored_records(lines, layout)), paths["records"])
     layout_table.coalesce(1).write.mode("errorifexists").parquet(paths["layout"])
     labels.coalesce(1).write.mode("errorifexists").parquet(paths["labels"])
     return paths

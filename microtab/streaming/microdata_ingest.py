@@ -18,7 +18,8 @@ The anti-join reads only the stored keys near the batch's own keys: the
 batch's keys are grouped into blocks of consecutive ids, and the key scan is
 filtered to those blocks' ranges, which Parquet row-group statistics turn
 into skipped row groups.  A few late lines add a few narrow ranges instead of
-widening one range over everything in between.
+widening one range over everything in between, and a key far from all others
+is looked up alone, with the help of the files' Bloom filters.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from microtab.sources.codebook import Field, codebook_layout, collect_layout
-from microtab.sources.microdata import KEY, STATUS, in_key_ranges, read_snapshot, stored_records
+from microtab.sources.microdata import KEY, STATUS, in_key_ranges, read_snapshot, stored_records, write_records
 
 LINE_SCHEMA = T.StructType(
     [
@@ -80,8 +81,11 @@ def key_ranges(keys: DataFrame, max_ranges: int = MAX_RANGES) -> list[tuple[int,
 
 
 def in_ranges(ranges: Sequence[tuple[int, int]]) -> Column:
-    """Keys within any of the ranges; pushed down to Parquet as an OR of ranges."""
-    return reduce(lambda a, b: a | b, [F.col(KEY).between(lo, hi) for lo, hi in ranges])
+    """Keys within any of the ranges; pushed down to Parquet as an OR of ranges.
+
+    A range of one key is an equality, which Parquet also tests with the files' Bloom filters."""
+    key = F.col(KEY)
+    return reduce(lambda a, b: a | b, [key == lo if lo == hi else key.between(lo, hi) for lo, hi in ranges])
 
 
 def stored_keys(spark: SparkSession, records_dir: str, ranges: Sequence[tuple[int, int]]) -> DataFrame | None:
@@ -104,7 +108,7 @@ def upsert_batch(batch: DataFrame, layout: Sequence[Field], records_dir: str) ->
             return
         seen = stored_keys(records.sparkSession, records_dir, ranges)
         fresh = records if seen is None else records.join(seen, KEY, "left_anti")
-        in_key_ranges(fresh).write.mode("append").partitionBy(STATUS, "YEAR").parquet(records_dir)
+        write_records(in_key_ranges(fresh), records_dir, "append")
     finally:
         records.unpersist()
 
