@@ -5,11 +5,11 @@ of a ratio are cast to double only for the final division.
 
 Medians are computed from counts per distinct value rather than by gathering
 each group's values: rows are first reduced to ``(group, value, count)`` with a
-map-side partial aggregate.  The middle is then found by narrowing: the
-group's value range is cut into equal-width buckets, the bucket holding the
-middle is cut again, and only the values of the last bucket are ordered, so
-no task orders all of a group's values and a group holding a third of all
-rows is harmless.
+map-side partial aggregate.  The middle is then found by narrowing: a quantile
+sketch cuts the group's distinct values into buckets of about equal size,
+however they are spread, and only the values of the bucket holding the middle
+are ordered.  No task orders all of a group's values, so a group holding a third
+of all rows is harmless.
 """
 
 from __future__ import annotations
@@ -56,12 +56,24 @@ def share_if(condition: Column) -> Column:
     return ratio(F.count_if(condition), F.count(F.lit(1)))
 
 
-# Buckets each value range is cut into when searching for a median, and the
-# number of times the chosen bucket is cut again before its values are ordered.
-# Two levels narrow a range to a millionth of its width: integer values such
-# as incomes are then down to a few distinct values per final window.
-MEDIAN_BUCKETS = 1024
-MEDIAN_LEVELS = 2
+# Buckets that a group's distinct values are cut into when searching for a median,
+# and the number of times the chosen bucket is cut again before it is ordered.
+MEDIAN_BUCKETS = 256
+MEDIAN_LEVELS = 1
+
+
+def bucket_edges(value: Column, buckets: int) -> Column:
+    """Values between ``buckets`` buckets of about equal size, from a mergeable quantile sketch."""
+    return F.percentile_approx(value, F.array(*[F.lit(i / buckets) for i in range(1, buckets)]), 10 * buckets)
+
+
+def bucket_of(value: Column, edges: Column, buckets: int) -> Column:
+    """Number of ``edges`` below ``value``, found by halving."""
+    steps = [1 << i for i in reversed(range((buckets - 1).bit_length()))]
+    return F.aggregate(
+        F.array(*[F.lit(step) for step in steps]), F.lit(0),
+        lambda at, step: F.when(F.get(edges, at + step - 1) < value, at + step).otherwise(at),
+    )
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -86,10 +98,10 @@ def _values_reaching(
 
     No window holds a whole group.  Each group starts with one value range,
     from its minimum to its maximum.  At each of ``levels`` levels every range
-    is cut into ``buckets`` equal buckets, a window over the bucket totals (at
-    most ``buckets`` rows per range) finds the buckets where a target is
-    reached and the weight before them, and the values of those buckets become
-    the next ranges.  A last window orders only the values of the final
+    is cut into ``buckets`` buckets with about as many distinct values each, a
+    window over the bucket totals (at most ``buckets`` rows per range) finds the
+    buckets where a target is reached and the weight before them, and the values
+    of those buckets become the next ranges.  A last window orders only the values of the final
     ranges.  There are at most as many ranges per group as targets, so the
     joins are with small per-group tables, which adaptive execution
     broadcasts or splits when a group is skewed.
@@ -100,17 +112,18 @@ def _values_reaching(
     v = F.col(value).cast("double")
     total = F.col("_total")
     ranges = sums.groupBy(*keys).agg(
-        F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_w").alias("_total")
+        F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_w").alias("_total"), bucket_edges(v, buckets).alias("_edges")
     ).withColumn("_start", F.lit(0))
 
     def in_ranges(frame: DataFrame) -> DataFrame:
         joined = _join_groups(sums, frame, keys)
         return joined.filter((v >= F.col("_lo")) & (v <= F.col("_hi")))
 
-    for _ in range(levels):
-        width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-        bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width), F.lit(buckets - 1))).otherwise(F.lit(0))
-        per_bucket = in_ranges(ranges).withColumn("_b", bucket.cast("int")).groupBy(*keys, "_lo", "_b").agg(
+    for level in range(levels):
+        if level:
+            edges = in_ranges(ranges).groupBy(*keys, "_lo").agg(bucket_edges(v, buckets).alias("_edges"))
+            ranges = _join_groups(ranges, edges, [*keys, "_lo"])
+        per_bucket = in_ranges(ranges).withColumn("_b", bucket_of(v, F.col("_edges"), buckets)).groupBy(*keys, "_lo", "_b").agg(
             F.sum("_w").alias("_bw"), F.min(v).alias("_blo"), F.max(v).alias("_bhi"),
             F.max("_total").alias("_total"), F.max("_start").alias("_start"),
         )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import (
     approx_median,
+    bucket_edges,
+    bucket_of,
     exact_median,
     mean,
     share_if,
@@ -162,6 +164,15 @@ def test_exact_and_weighted_median_match_brute_force(spark, buckets, levels):
     assert woverall == _lower_weighted_median([(x, w) for _, x, w in rows])
 
 
+def test_buckets_hold_equal_shares_next_to_far_outliers(spark):
+    values = [0.001 * i for i in range(1000)] + [1e6, 1e12, 1e300, -1e15]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    edges = df.agg(bucket_edges(F.col("v"), 16).alias("edges"))
+    sizes = df.join(edges).groupBy(bucket_of(F.col("v"), F.col("edges"), 16).alias("b")).count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 70
+    assert exact_median(df, [], "v").first()["median"] == statistics.median(values)
+
+
 def test_approx_median_rank_error(spark):
     rnd = random.Random(11)
     rows = [(g, rnd.randint(0, 100000)) for g in range(3) for _ in range(5000)]
