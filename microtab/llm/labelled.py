@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Of this many parts of the ids, one is held out from learning.
 FOLDS = 5
+#: Bytes of all texts that a classifier learns from at once.
+SAMPLE_BYTES = 100_000_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -15,15 +17,21 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def some_texts(docs: DataFrame, ids: DataFrame, most: int) -> list[str]:
+def some_texts(docs: DataFrame, ids: DataFrame, most: int, most_bytes: int = SAMPLE_BYTES) -> list[str]:
     """Texts of at most ``most`` of the documents in ``ids``, chosen by a hash of ``doc_id``.
 
-    Null texts count as empty.  The chosen ids are at most ``most`` rows, so
-    they are sent to every task and the texts are never shuffled.
+    Together they have at most ``most_bytes`` bytes; the documents first in the
+    order of the hash are taken.  Null texts count as empty.  An id with several
+    rows gives one text, the shortest.  The chosen ids are at most ``most`` rows,
+    so they are sent to every task.
     """
     chosen = ids.select("doc_id").filter("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
-    return rows.sort_values(["doc_id", "text"])["text"].fillna("").tolist()
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("size", F.octet_length("text").cast("long"))
+    sizes = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("size").alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    fitting = sizes.withColumn("so_far", so_far).filter(F.col("so_far") <= most_bytes).drop("so_far")
+    rows = texts.join(F.broadcast(fitting), ["doc_id", "size"]).groupBy("doc_id").agg(F.min("text").alias("text")).toPandas()
+    return rows.sort_values("doc_id")["text"].tolist()
 
 
 def sigmoid(z: np.ndarray) -> np.ndarray:

@@ -25,14 +25,14 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``total``: the sum of ``amount`` over the group's rows before this one.
 
-    Rows are ordered by a hash of ``keys`` and then by ``keys`` and ``ties``,
+    Rows are ordered by a hash of ``keys`` and ``ties`` and then by these,
     so the result does not depend on partitioning; rows equal in all of these
     take any order among themselves.  ``n_rows`` is the row count of the
     input and only sizes the lanes.  ``group`` may be null.  With an amount of
     one the total numbers the rows of each group from 0 without gaps.
     """
     lanes = max(1, -(-n_rows // LANE_ROWS))
-    order = F.xxhash64(*[F.col(k) for k in keys])
+    order = F.xxhash64(*keys, *(ties or []))
     dealt = rows.withColumns({"lane": F.pmod(order, F.lit(lanes)), "lane_order": order, "lane_amount": amount})
     sums = dealt.groupBy(F.col(group).alias("lane_group"), F.col("lane").alias("lane_no")).agg(
         F.sum("lane_amount").alias("lane_sum")
