@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.plans import comparisons, counties, deliveries, geography, households, housing, immigrants, ingest, lending, metros
+from microtab.plans import comparisons, counties, deliveries, equity, geography, households, housing, immigrants, ingest, lending, metros
 from microtab.operators.filters import one_per_key
 from microtab.plans.common import KEY
 from microtab.session import new_run_dir
@@ -97,6 +97,12 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "extreme_ownership_states": comparisons.extreme_ownership_states,
     "undocumented_codes": deliveries.undocumented_codes,
     "approval_odds": comparisons.approval_odds,
+    "denials_with_weaker_approvals": lending.denials_with_weaker_approvals,
+    "worker_incomes_filled": metros.worker_incomes_filled,
+    "household_income_inequality": equity.household_income_inequality,
+    "household_weight_calibration": equity.household_weight_calibration,
+    "county_ownership_rates_smoothed": equity.county_ownership_rates_smoothed,
+    "delivery_welfare_rates": deliveries.delivery_welfare_rates,
 }
 
 
