@@ -8,7 +8,7 @@ projects first and collapses copies after, so the one shuffle on
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,15 @@ POVERTY_STATUS = ("Impoverished", "Not Poverished")
 EXCLUDED_STATE_NAMES = ("Hawaii", "Puerto Rico", "Guam", "Alaska")
 
 
+class SingleTables(dict):
+    """Tables by name, whose respondents are known to hold no copies."""
+
+
+def one_per_person(rows: DataFrame, data_dir: str | Mapping[str, DataFrame]) -> DataFrame:
+    """One row per person; nothing is shuffled for respondents known to hold no copies."""
+    return rows if isinstance(data_dir, SingleTables) else one_per_key(rows, KEY)
+
+
 def persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PERSONS)
 
@@ -78,7 +87,7 @@ def delivered_housing_rows(spark: SparkSession, data_dir: str, columns: Sequence
 def housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[str], year: int | None = 2011,
                  extra: Column | None = None) -> DataFrame:
     """Housing-sample rows with the given columns, one per person."""
-    return one_per_key(delivered_housing_rows(spark, data_dir, columns, year, extra), KEY)
+    return one_per_person(delivered_housing_rows(spark, data_dir, columns, year, extra), data_dir)
 
 
 def complete_housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[str],
@@ -88,7 +97,7 @@ def complete_housing_rows(spark: SparkSession, data_dir: str, columns: Sequence[
     rows = persons(spark, data_dir).filter(housing_filter(2011) if extra is None else housing_filter(2011) & extra)
     complete = rows.na.drop(how="any", subset=list(PERSON_COLUMNS))
     cols = list(dict.fromkeys([KEY, *columns]))
-    return one_per_key(complete.select(*cols), KEY)
+    return one_per_person(complete.select(*cols), data_dir)
 
 
 def welfare_flag() -> Column:

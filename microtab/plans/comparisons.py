@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import mean, ratio, weighted_share
-from microtab.operators.filters import in_codes, one_per_key
-from microtab.plans.common import KEY, housing_filter, housing_rows, owner_flag, persons, poverty_band, state_areas, welfare_flag
+from microtab.operators.filters import in_codes
+from microtab.plans.common import KEY, housing_filter, housing_rows, one_per_person, owner_flag, persons, poverty_band, state_areas, welfare_flag
 from microtab.plans.immigrants import BIRTHPLACE_CODES, BIRTHPLACE_RANGES, OUTRIGHT_CODE
 from microtab.plans.lending import cohort_rows
 from microtab.session import ensure_checkpoint_dir
@@ -38,8 +38,8 @@ def immigrant_ownership_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     immigrant = in_codes("BPLD", BIRTHPLACE_CODES, BIRTHPLACE_RANGES)
     us_born = F.col("BPLD").between(*US_BORN)
     known = (F.col("OWNERSHPD") != 0) & ~F.col("STATEFIP").isin(97, 99)
-    people = one_per_key(
-        persons(spark, data_dir).filter(known & (immigrant | us_born)).select(KEY, "YEAR", "AGE", "BPLD", "OWNERSHPD", "PERWT"), KEY
+    people = one_per_person(
+        persons(spark, data_dir).filter(known & (immigrant | us_born)).select(KEY, "YEAR", "AGE", "BPLD", "OWNERSHPD", "PERWT"), data_dir
     )
     outright = F.col("OWNERSHPD") == OUTRIGHT_CODE
     by_age = people.groupBy("YEAR", F.floor(F.col("AGE") / 10).alias("decade")).agg(
@@ -73,8 +73,8 @@ def metro_housing_profile(spark: SparkSession, data_dir: str, year: int = 2014)
         F.count(F.lit(1)).alias("applications"), mean("ap").alias("approval_rate")
     )
     columns = ("MET2013", "PERWT", "HHWT", "YEAR", "AGE", "PERNUM", "HHINCOME", "INCWELFR", "POVERTY", "OWNERSHP")
-    residents = one_per_key(
-        persons(spark, data_dir).filter((F.col("YEAR") == year) & (F.col("MET2013") != 0)).select(KEY, *columns), KEY
+    residents = one_per_person(
+        persons(spark, data_dir).filter((F.col("YEAR") == year) & (F.col("MET2013") != 0)).select(KEY, *columns), data_dir
     )
     sampled = F.when(housing_filter(year), F.col("HHWT"))
     survey = residents.groupBy(F.col("MET2013").alias("metro")).agg(

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from microtab.functions.recode import county_key, padded_key, remove_all
 from microtab.operators.aggregates import weighted_share
 from microtab.operators.bins import equal_width_bins
-from microtab.operators.filters import one_per_key
 from microtab.operators.joins import left_join_on
 from microtab.operators.windows import share_of_total, share_within
-from microtab.plans.common import KEY, complete_housing_rows, housing_rows, persons, poverty_band, welfare_flag
+from microtab.plans.common import KEY, complete_housing_rows, housing_rows, one_per_person, persons, poverty_band, welfare_flag
 from microtab.plans.housing import HOUSING_SQL, WELFARE_RATE_EXPR
 from microtab.sources.areas import area_measures, area_wide
 from microtab.sources.tables import BOUNDS, ESTIMATES, read_table
@@ -41,7 +40,7 @@ COUNTY_BAND_ROWS = COUNTY_KEYS * 4
 
 def person_county_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every respondent's five-digit county key, as an integer and as text."""
-    rows = one_per_key(persons(spark, data_dir).select(KEY, "STATEFIP", "COUNTYFIP"), KEY)
+    rows = one_per_person(persons(spark, data_dir).select(KEY, "STATEFIP", "COUNTYFIP"), data_dir)
     key = county_key("STATEFIP", "COUNTYFIP")
     return rows.select(KEY, "STATEFIP", "COUNTYFIP", key.alias("GEOID"), padded_key(key).alias("geoid_text"))
 

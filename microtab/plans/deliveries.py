@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import weighted_share
-from microtab.operators.filters import one_per_key
 from microtab.operators.windows import number_small
-from microtab.plans.common import KEY, housing_rows, persons, welfare_flag
+from microtab.plans.common import KEY, housing_rows, one_per_person, persons, welfare_flag
 from microtab.plans.ingest import microdata_snapshot
 from microtab.session import new_run_dir
 from microtab.sources.codebook import codebook_layout, collect_layout, decode, documented_codes, label_lookup, read_ddi_codebook
@@ -111,7 +110,7 @@ def undocumented_codes(spark: SparkSession, data_dir: str, variables: tuple[str,
     One row per variable and code, with the number of people who have it and the
     first and last survey year it occurs in.
     """
-    people = one_per_key(persons(spark, data_dir).select(KEY, "YEAR", *variables), KEY)
+    people = one_per_person(persons(spark, data_dir).select(KEY, "YEAR", *variables), data_dir)
     codes = people.unpivot("YEAR", list(variables), "variable", "code").filter("code is not null")
     used = codes.groupBy("variable", "code").agg(
         F.count(F.lit(1)).alias("persons"), F.min("YEAR").alias("first_year"), F.max("YEAR").alias("last_year")

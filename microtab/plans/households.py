@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import ratio
-from microtab.operators.filters import one_per_key
 from microtab.operators.joins import attach
-from microtab.plans.common import KEY, STATE_CODES, housing_rows, persons, welfare_flag
+from microtab.plans.common import KEY, STATE_CODES, housing_rows, one_per_person, persons, welfare_flag
 
 # Code of a welfare income that does not apply.
 NO_WELFARE_INCOME = 99999
@@ -32,8 +31,8 @@ def household_table(spark: SparkSession, data_dir: str) -> DataFrame:
     gives the household its values.  ``consistent`` tells whether all members
     have the same ones.  ``welfare_income`` is null when it applies to no member.
     """
-    people = one_per_key(
-        persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES), KEY
+    people = one_per_person(
+        persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES), data_dir
     )
     values = F.struct(*HOUSEHOLD_VALUES)
     households = people.groupBy("YEAR", "SERIAL").agg(

@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import share_if, weighted_share
-from microtab.operators.filters import all_of, in_codes, one_per_key
+from microtab.operators.filters import all_of, in_codes
 from microtab.operators.joins import with_group_statistics
 from microtab.operators.windows import stack_totals
-from microtab.plans.common import KEY, persons
+from microtab.plans.common import KEY, one_per_person, persons
 from microtab.sources.codebook import decode, label_lookup
 from microtab.sources.tables import CODEBOOK, read_table
 
@@ -66,7 +66,7 @@ def cohort_codes(spark: SparkSession, data_dir: str, columns: Sequence[str] = CO
     if outright:
         named = labels(spark, data_dir).filter((F.col("variable") == "OWNERSHPD") & (F.col("label") == OUTRIGHT_LABEL))
         rows = rows.join(F.broadcast(named.select(F.col("code_int").alias("OWNERSHPD"))), "OWNERSHPD", "left_semi")
-    return one_per_key(rows.select(*dict.fromkeys([KEY, *columns])), KEY)
+    return one_per_person(rows.select(*dict.fromkeys([KEY, *columns])), data_dir)
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def decode_value_labels(
     spark: SparkSession, data_dir: str, variables: Sequence[str] = DECODED_VARIABLES
 ) -> DataFrame:
     """Every respondent with a label column per chosen variable."""
-    rows = one_per_key(persons(spark, data_dir).select(KEY, *variables), KEY)
+    rows = one_per_person(persons(spark, data_dir).select(KEY, *variables), data_dir)
     out = decode(rows, labels(spark, data_dir), list(variables))
     return out.select(KEY, *[f"{v}_label" for v in variables])
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from microtab.functions.recode import bands
 from microtab.operators.aggregates import approx_median, exact_median, mean, weighted_mean, weighted_median
-from microtab.operators.filters import complete_cases, drop_sentinels, one_per_key
+from microtab.operators.filters import complete_cases, drop_sentinels
 from microtab.operators.matching import nearest_donor
 from microtab.operators.windows import number_small, rank_within, top_rows_with_ties
-from microtab.plans.common import KEY, PERSON_COLUMNS, persons
+from microtab.plans.common import KEY, PERSON_COLUMNS, one_per_person, persons
 
 # Five-year age bands of the worker cohort: (label, lowest age, highest age).
 AGE_BANDS = (
@@ -50,7 +50,7 @@ WORKER_COLUMNS = ("person_id", "YEAR", "STATEFIP", "MET2013", "AGE", "OCC", "INC
 def metro_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """Residents of identified metros, one row per person."""
     rows = persons(spark, data_dir).filter(F.col("MET2013") != 0)
-    return one_per_key(rows.select(*dict.fromkeys([KEY, "MET2013", *columns])), KEY)
+    return one_per_person(rows.select(*dict.fromkeys([KEY, "MET2013", *columns])), data_dir)
 
 
 def metro_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def delivered_workers(spark: SparkSession, data_dir: str, *more: str) -> DataFra
 
 def worker_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metro residents aged 31 to 55 with an occupation, with five-year age bands."""
-    return one_per_key(delivered_workers(spark, data_dir), KEY)
+    return one_per_person(delivered_workers(spark, data_dir), data_dir)
 
 
 def worker_incomes_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def worker_incomes_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     income.  ``donor_id`` tells whose income it is; known incomes have none.
     """
     missing = F.col("INCTOT").isNull() | (F.col("INCTOT") == NO_INCOME)
-    rows = one_per_key(delivered_workers(spark, data_dir, "HHINCOME"), KEY).select(KEY, "YEAR", "age_range", "OCC", "INCTOT", "HHINCOME")
+    rows = one_per_person(delivered_workers(spark, data_dir, "HHINCOME"), data_dir).select(KEY, "YEAR", "age_range", "OCC", "INCTOT", "HHINCOME")
     known = rows.filter(~missing)
     alike = ["YEAR", "age_range", "OCC"]
     donor = F.struct(F.col(KEY).alias("id"), F.col("INCTOT").alias("income"))
@@ -191,7 +191,7 @@ def complete_respondents(
     """Respondents without a missing value in ``subset`` (all columns by
     default), one per person, projected to ``columns``."""
     rows = complete_cases(persons(spark, data_dir), list(subset) if subset else list(PERSON_COLUMNS))
-    return one_per_key(rows.select(*columns), KEY)
+    return one_per_person(rows.select(*columns), data_dir)
 
 
 SENTINEL_COLUMNS = ("person_id", "STATEFIP", "MET2013", "HHINCOME", "INCWELFR", "INCTOT", "POVERTY", "OWNERSHP")
@@ -205,7 +205,7 @@ def screened_respondents(
 ) -> DataFrame:
     """Respondents with no not-applicable code in any listed column."""
     rows = drop_sentinels(persons(spark, data_dir), sentinels)
-    return one_per_key(rows.select(*columns), KEY)
+    return one_per_person(rows.select(*columns), data_dir)
 
 
 # Reference SQL (DuckDB) for the results above.

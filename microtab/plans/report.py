@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from microtab.plans import comparisons, counties, deliveries, equity, geography, households, housing, immigrants, ingest, lending, metros
 from microtab.operators.filters import one_per_key
-from microtab.plans.common import KEY
+from microtab.plans.common import KEY, SingleTables
 from microtab.session import new_run_dir
 from microtab.sources.tables import BOUNDS, CATALOG, CODEBOOK, ESTIMATES, LINES, LOANS, PERSONS, read_table
 
@@ -143,10 +143,11 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     back from the written files, so no result is computed twice.
 
     Most results need the respondents.  Their copies are collapsed once, into the
-    folder ``respondents``, and all results read that.
+    folder ``respondents``; all results read that and look for no copies again.
     """
     out_dir = (out_dir or new_run_dir(spark, "report")).rstrip("/")
-    tables = {name: read_table(spark, data_dir, name) for name in (PERSONS, LOANS, LINES, CODEBOOK, CATALOG, ESTIMATES, BOUNDS)}
+    names = (PERSONS, LOANS, LINES, CODEBOOK, CATALOG, ESTIMATES, BOUNDS)
+    tables = SingleTables({name: read_table(spark, data_dir, name) for name in names})
     people, stored = output_slot(spark, f"{out_dir}/respondents")
     if not stored:
         one_per_key(tables[PERSONS], KEY).write.parquet(people)

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 
-from microtab.plans import housing, lending, report
+from microtab.plans import housing, lending, metros, report
+from microtab.plans.common import SingleTables
+from microtab.sources.tables import PERSONS
 
 
 def _leave_partial(folder: str) -> None:
@@ -46,3 +48,11 @@ def test_report_writes_each_result_once(spark, odd, scratch):
     assert again == out
     for name, (path, _) in again.items():
         assert os.stat(os.path.join(path.split("/status=")[0], "_SUCCESS")).st_mtime_ns == markers[name], name
+
+
+def test_respondents_without_copies_are_not_shuffled_by_person(spark, odd):
+    single = SingleTables({PERSONS: spark.read.parquet(f"{odd}/{PERSONS}.parquet").dropDuplicates(["person_id"])})
+    stored = SingleTables({PERSONS: spark.read.parquet(f"{odd}/{PERSONS}.parquet")})
+    assert metros.metro_population(spark, stored)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    expected = {tuple(r) for r in metros.metro_population(spark, odd).collect()}
+    assert {tuple(r) for r in metros.metro_population(spark, single).collect()} == expected
