@@ -155,3 +155,26 @@ def test_conversations_are_repaired(spark):
     digest = {r.conv_id: r.repaired_sha256 for r in dialogue.repair_report(turns).collect()}
     assert digest[2] == hashlib.sha256(b"user:Well.\nassistant:So.").hexdigest() and digest[3] == hashlib.sha256(b"").hexdigest()
     assert dialogue.repair_report(spark.createDataFrame([], TURNS)).count() == 0
+
+
+@pytest.mark.parametrize("part_turns", [1, 3, 7])
+def test_cut_conversations_are_repaired_as_whole_ones(spark, part_turns):
+    rng = random.Random(part_turns)
+    roles, texts = ["user", "assistant", "user", "assistant", "system", ""], ["", "Yes.", "No", "So.", "Why?", "Well.", " "]
+    rows = [(c, t, rng.choice(roles), rng.choice(texts) + rng.choice(["", f" {t}", f" {t}."]), "clash") for c in range(40) for t in range(c % 13)]
+    turns = spark.createDataFrame(rows, TURNS)
+    whole = {tuple(r) for r in dialogue.repair_report(turns).collect()}
+    report, repaired = dialogue.repair_conversations(turns, part_turns=part_turns)
+    cut = {r.conv_id: tuple(r) for r in report.collect()}
+    assert set(cut.values()) == {r[:-1] for r in whole}
+    lines = defaultdict(list)
+    for r in repaired.orderBy("conv_id", "step").collect():
+        lines[r.conv_id].append(f"{r.role}:{r.text}")
+    assert {r[0]: r[-1] for r in whole} == {c: hashlib.sha256("\n".join(lines[c]).encode()).hexdigest() for c in cut}
+    for conv_id, said in _ordered(r[:4] for r in rows).items():
+        marked = []
+        for role, text in said:
+            end = text.rstrip()[-1:]
+            fault = "blank" if not end else "duplicate" if (role, text) in said[: len(marked)] else "" if end in ".!?" else "truncated"
+            marked.append((role[:1], fault))
+        assert cut[conv_id][-2:] == _cheapest(marked)
