@@ -36,8 +36,8 @@ CONTEXT = 24
 #: Words before a span that speak for or against personal data.
 FOR_WORDS = r"(?i)(mail|phone|tel|fon|call|mobile|fax|card|visa|credit|account|host|server|address|contact)"
 AGAINST_WORDS = r"(?i)(version|release|order|invoice|isbn|serial|token|hash|key|ticket|build)"
-#: Most candidates that the trees are fitted on.
-FIT_ROWS = 20_000
+#: Most places at which a feature is split. Spark looks for them in all rows up to the square of this number.
+MOST_SPLITS = 512
 #: Share of the rewritten spans of a kind that score at or above its threshold.
 KEPT_SHARE = 0.95
 
@@ -128,24 +128,42 @@ def _candidates(marked: DataFrame) -> DataFrame:
 FEATURES = ["kind_no", "n_chars", "n_digits", "n_different", "n_signs", "sums_up", "speaks_for", "speaks_against", "joined_before", "joined_after"]
 
 
+def _examples(candidates: DataFrame) -> DataFrame:
+    """What the trees learn from: every candidate of a checked form, and the checked ones rewritten.
+
+    Candidates that look the same to the trees are one row, whose ``weight`` is
+    their number, so the rows stay few however many documents there are.
+    """
+    known = candidates.filter(F.col("generator") < len(KINDS)).withColumns({"rewritten": F.lit(False), "label": F.col("checked").cast("double")})
+    loose = known.filter("checked").withColumns({"span": _disguised(F.col("kind"), F.col("span")), "rewritten": F.lit(True)})
+    return known.unionByName(_with_span_features(loose)).groupBy("kind", "rewritten", "label", *FEATURES).agg(
+        F.count("*").cast("double").alias("weight")
+    )
+
+
+def _limits(rewritten: DataFrame) -> DataFrame:
+    """For each kind the score that ``KEPT_SHARE`` of all rewritten spans reach."""
+    by_score = rewritten.groupBy("kind", "score").agg(F.sum("weight").alias("weight"))
+    kind = Window.partitionBy("kind")
+    reached = F.sum("weight").over(kind.orderBy(F.desc("score"))) >= KEPT_SHARE * F.sum("weight").over(kind)
+    return by_score.select("kind", "score", reached.alias("reached")).filter("reached").groupBy("kind").agg(F.max("score").alias("limit"))
+
+
 def _chosen(candidates: DataFrame) -> DataFrame:
     """The checked candidates, and the others that score as high as their kind's threshold."""
-    known = candidates.filter(F.col("generator") < len(KINDS))
-    sample = known.orderBy(F.xxhash64("row_id", "generator", "at"), "row_id", "generator", "at").limit(FIT_ROWS)
-    if sample.select("checked").distinct().count() < 2:
+    examples = _examples(candidates).checkpoint()
+    if examples.select("label").distinct().count() < 2:
         return candidates.filter("checked")
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = sample.withColumn("label", F.col("checked").cast("double"))
-    rewritten = _with_span_features(examples.filter("checked").withColumn("span", _disguised(F.col("kind"), F.col("span"))))
-    trees = GBTClassifier(labelCol="label", maxDepth=4, maxIter=8, seed=5)
-    model = trees.fit(vectors.transform(examples.unionByName(rewritten)).select("features", "label"))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxDepth=4, maxIter=8, maxBins=MOST_SPLITS, seed=5)
+    model = trees.fit(vectors.transform(examples).select("features", "label", "weight"))
 
     def scored(rows: DataFrame) -> DataFrame:
         return model.transform(vectors.transform(rows)).withColumn("score", vector_to_array("probability")[1])
 
-    limits = scored(rewritten).groupBy("kind").agg(F.percentile_approx("score", 1 - KEPT_SHARE, 10_000).alias("limit"))
     # Where even rewritten spans look like none, a score has to speak for personal data at least.
     likely = F.col("score") >= F.greatest("limit", F.lit(0.5))
+    limits = _limits(scored(examples.filter("rewritten")))
     return scored(candidates).join(F.broadcast(limits), "kind", "left").filter(F.col("checked") | likely)
 
 

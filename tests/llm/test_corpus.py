@@ -367,6 +367,18 @@ def test_pages_keep_the_article_and_drop_what_a_host_repeats(spark):
     assert got[20] == "20 story20 tells20 what20 happened20\nthen20"
 
 
+def test_personal_data_trees_and_thresholds_see_every_candidate(spark):
+    """Made-up numbers: many phone numbers, and one address that a part of them could miss."""
+    number = F.format_string("+1 555 %07d", "id")
+    docs = spark.range(30_000).select(F.col("id").alias("row_id"), F.when(F.col("id") == 7, "10.0.0.1").otherwise(number).alias("text"))
+    marked = docs.select("row_id", personal_data._proposals(F.col("text")).alias("proposals"))
+    seen = personal_data._examples(personal_data._candidates(marked)).groupBy("kind", "rewritten").agg(F.sum("weight").alias("n"))
+    assert {(r.kind, r.rewritten): r.n for r in seen.collect()} == {
+        ("phone", False): 29_999, ("phone", True): 29_999, ("ip", False): 1, ("ip", True): 1}
+    scores = spark.createDataFrame([("ip", 0.9, 90.0), ("ip", 0.6, 6.0), ("ip", 0.2, 4.0)], "kind string, score double, weight double")
+    assert [tuple(r) for r in personal_data._limits(scores).collect()] == [("ip", 0.6)]
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="has-sidebar"><nav>Home</nav><article><p>A text</article></div>', "A text"),
     ('<div class="sidebar"><article><p>A text</article></div>', "A text"),
