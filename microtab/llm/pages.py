@@ -9,6 +9,10 @@ words must open suffixes on most pages of the host, as menus do, since common
 phrases recur on some; a long run of words needs a fixed number of pages.  Only
 these beginnings matter, so the order of the suffixes is kept as groups of equal
 beginnings, which Spark counts without gathering a host.
+
+Marked texts are searched too, since notices also stand inside an ``article``.
+A notice is a block of its own there, so only suffixes that begin a block are
+entered, and they have to agree to the block's end.
 """
 
 from __future__ import annotations
@@ -275,6 +279,28 @@ def _repeated_runs(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _site_notices(parsed: DataFrame) -> DataFrame:
+    """``host`` and ``notices``: hashes of the blocks in marked texts that are boilerplate there."""
+    long_blocks = F.filter(F.split("text", "\n"), lambda block: F.size(F.split(block, " ")) >= SHORT_RUN)
+    starts = parsed.filter("text is not null").select(
+        "host", "page", F.array_distinct(F.transform(long_blocks, lambda block: F.xxhash64(block))).alias("starts")
+    ).dropDuplicates(["host", "page"])
+    sizes = starts.groupBy("host").agg(F.count("*").alias("host_pages"))
+    return (
+        starts.select("host", F.explode("starts").alias("start")).groupBy("host", "start").agg(F.count("*").alias("n"))
+        .filter(F.col("n") >= FEWEST_PAGES)
+        .join(sizes, "host")
+        .filter(2 * F.col("n") > F.col("host_pages"))
+        .groupBy("host").agg(F.collect_list("start").alias("notices"))
+    )
+
+
+def _without_notices(text: Column, notices: Column) -> Column:
+    """A marked text without its host's notices; one that is mostly repeated is a copy of another page's and stays whole."""
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda block: ~F.array_contains(notices, F.xxhash64(block))), "\n")
+    return F.when(2 * F.length(left) > F.length(text), left).otherwise(text)
+
+
 def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
@@ -289,8 +315,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     remove each other's text; repeated rows each get a row.
 
     Every page is parsed once, and its text and the blocks around it are stored
-    under ``spark.checkpoint.dir``.  Only hosts with unmarked pages are searched
-    for text that they repeat.
+    under ``spark.checkpoint.dir``.  Every host is searched for text that it
+    repeats: for whole blocks in marked texts, and word by word where pages are
+    unmarked.
     """
     spark = pages.sparkSession
     stored = new_run_dir(spark, "pages")
@@ -316,5 +343,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     by_host = unmarked.join(found, ["host", "page"], "left").select(
         "page_id", "url", _unique_text("plain", "chrome", "repeated").alias("text")
     )
-    by_markup = parsed.filter("text is not null or page is null").select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
+    # Stored, the notices have a known size, and few of them are joined without shuffling the texts.
+    noticed = new_run_dir(spark, "notices")
+    _site_notices(parsed).write.parquet(noticed)
+    marked = parsed.filter("text is not null or page is null").join(spark.read.parquet(noticed), "host", "left")
+    by_markup = marked.select("page_id", "url", F.coalesce(_without_notices(F.col("text"), F.col("notices")), F.lit("")).alias("text"))
     return by_markup.union(by_host).withColumn("n_chars", F.length("text").cast("long"))

@@ -415,3 +415,20 @@ def test_pages_lose_only_what_many_different_pages_of_a_host_repeat(spark):
     rows = [(i, f"http://a.example/{i}", f"<div>{menu}</div><div>{body}</div>" + (f"<div>{notice}</div>" if i < 11 else "")) for i, body in enumerate(bodies)]
     got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == dict(enumerate(bodies))
+
+
+def test_marked_texts_lose_the_notices_their_host_repeats(spark):
+    """Made-up pages: a notice in most articles, a heading in all, and near-copies of one text."""
+    rng = random.Random(3)
+    notice, heading = "Read more of our stories every day", "What we know"
+    texts = [f"{heading}\n{_text(rng, 40)}\n{_text(rng, 30)}" for _ in range(9)]
+    shared = [_text(rng, 30) for _ in range(6)]
+    copies = ["\n".join([*shared, f"version {i} of this text here"]) for i in range(5)]
+
+    def page(text):
+        return "<article>" + "".join(f"<p>{block}</p>" for block in text.split("\n")) + "</article>"
+
+    rows = [(i, "http://a.example/", page(f"{text}\n{notice}" if i < 7 else text)) for i, text in enumerate(texts)]
+    rows += [(20 + i, "http://b.example/", page(text)) for i, text in enumerate(copies)]
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**dict(enumerate(texts)), **{20 + i: text for i, text in enumerate(copies)}}
