@@ -46,6 +46,10 @@ POVERTY_STATUS = ("Impoverished", "Not Poverished")
 EXCLUDED_STATE_NAMES = ("Hawaii", "Puerto Rico", "Guam", "Alaska")
 
 
+# Name under which ``SingleTables`` may hold the household table made from its respondents.
+HOUSEHOLDS = "household_table"
+
+
 class SingleTables(dict):
     """Tables by name, whose respondents are known to hold no copies."""
 

@@ -36,7 +36,12 @@ def delivery_welfare_rates(spark: SparkSession, data_dir: str, out_dir: str | No
     and the rates are computed from what was stored.  A missing state is a row
     of its own; people without a household weight are left out.
     """
-    people = as_persons(microdata_snapshot(spark, data_dir, out_dir))
+    return snapshot_welfare_rates(spark, microdata_snapshot(spark, data_dir, out_dir))
+
+
+def snapshot_welfare_rates(spark: SparkSession, snapshot: DataFrame) -> DataFrame:
+    """The rates of ``delivery_welfare_rates`` for a delivery that is stored already."""
+    people = as_persons(snapshot)
     rows = housing_rows(spark, {PERSONS: people}, ["STATEFIP", "HHWT", "INCWELFR"], extra=F.col("HHWT").isNotNull())
     rates = rows.groupBy("STATEFIP").agg(
         F.count(F.lit(1)).alias("persons"), weighted_share(welfare_flag(), "HHWT").alias("rate")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from microtab.operators.aggregates import ratio
 from microtab.operators.joins import attach
-from microtab.plans.common import KEY, STATE_CODES, housing_rows, one_per_person, persons, welfare_flag
+from microtab.plans.common import HOUSEHOLDS, KEY, STATE_CODES, SingleTables, housing_rows, one_per_person, persons, welfare_flag
 
 # Code of a welfare income that does not apply.
 NO_WELFARE_INCOME = 99999
@@ -31,6 +31,8 @@ def household_table(spark: SparkSession, data_dir: str) -> DataFrame:
     gives the household its values.  ``consistent`` tells whether all members
     have the same ones.  ``welfare_income`` is null when it applies to no member.
     """
+    if isinstance(data_dir, SingleTables) and HOUSEHOLDS in data_dir:
+        return data_dir[HOUSEHOLDS]
     people = one_per_person(
         persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES), data_dir
     )

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from microtab.plans import comparisons, counties, deliveries, equity, geography, households, housing, immigrants, ingest, lending, metros
-from microtab.operators.filters import one_per_key
-from microtab.plans.common import KEY, SingleTables
+from microtab.operators.filters import one_per_key_in_place
+from microtab.plans.common import HOUSEHOLDS, KEY, SingleTables
 from microtab.session import new_run_dir
+from microtab.sources.codebook import collect_layout
+from microtab.sources.microdata import read_snapshot
 from microtab.sources.tables import BOUNDS, CATALOG, CODEBOOK, ESTIMATES, LINES, LOANS, PERSONS, read_table
 
 # Every batch result of the library, by table name.
@@ -105,6 +107,9 @@ RESULTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "delivery_welfare_rates": deliveries.delivery_welfare_rates,
 }
 
+# The result that is computed from the stored microdata snapshot.
+DELIVERY_RATES = "delivery_welfare_rates"
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -144,13 +149,15 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Most results need the respondents.  Their copies are collapsed once, into the
     folder ``respondents``; all results read that and look for no copies again.
+    The household table and the microdata snapshot are likewise made once, and the
+    results built on them read what was written.
     """
     out_dir = (out_dir or new_run_dir(spark, "report")).rstrip("/")
     names = (PERSONS, LOANS, LINES, CODEBOOK, CATALOG, ESTIMATES, BOUNDS)
     tables = SingleTables({name: read_table(spark, data_dir, name) for name in names})
     people, stored = output_slot(spark, f"{out_dir}/respondents")
     if not stored:
-        one_per_key(tables[PERSONS], KEY).write.parquet(people)
+        one_per_key_in_place(tables[PERSONS], KEY).write.parquet(people)
     tables[PERSONS] = spark.read.parquet(people)
 
     def write_result(item: tuple[str, Callable[[SparkSession, str], DataFrame]]) -> list[tuple[str, str]]:
@@ -170,7 +177,10 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         path, done = output_slot(spark, f"{out_dir}/microdata", ("records", "layout", "labels"))
         if not done:
             ingest.microdata_snapshot(spark, data_dir, path)
-        return [("microdata_snapshot", f"{path}/records/status=accepted"),
+        layout = collect_layout(ingest.layout_table(spark, data_dir))
+        snapshot = read_snapshot(spark, f"{path}/records", layout)
+        rates = write_result((DELIVERY_RATES, lambda spark, _: deliveries.snapshot_welfare_rates(spark, snapshot)))
+        return [*rates, ("microdata_snapshot", f"{path}/records/status=accepted"),
                 ("microdata_quarantine", f"{path}/records/status=rejected")]
 
     def counted(entry: tuple[str, str]) -> tuple[str, str, int]:
@@ -181,8 +191,11 @@ def results_report_run(spark: SparkSession, data_dir: str, out_dir: str | None =
         rows = spark.read.parquet(table)
         return name, path, (rows.filter(F.col("status") == status) if status else rows).count()
 
+    write_result((HOUSEHOLDS, RESULTS[HOUSEHOLDS]))
+    tables[HOUSEHOLDS] = spark.read.parquet(output_slot(spark, f"{out_dir}/{HOUSEHOLDS}")[0])
     # The two ingest jobs are the largest, so they start first.
-    jobs = [(write_loans, None), (write_microdata, None)] + [(write_result, item) for item in RESULTS.items()]
+    results = [(write_result, item) for item in RESULTS.items() if item[0] != DELIVERY_RATES]
+    jobs = [(write_loans, None), (write_microdata, None)] + results
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = [pool.submit(fn, arg) for fn, arg in jobs]
         written = [entry for f in futures for entry in f.result()]

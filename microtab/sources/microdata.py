@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from microtab.operators.filters import one_per_key
+from microtab.operators.filters import one_per_key, one_per_key_in_place
 from microtab.sources.codebook import Field
 
 KEY = "line_id"
@@ -130,10 +130,13 @@ STATUS = "status"
 
 
 def stored_records(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
-    """One row per distinct ``line_id`` in the stored form: ``status``, the
-    typed fields of accepted lines, and the reason and raw line of rejected
-    ones (each left null in the other case)."""
-    parsed = one_per_key(parse_records(lines, layout), KEY)
+    """One row per distinct ``line_id`` in the stored form."""
+    return in_stored_form(one_per_key(parse_records(lines, layout), KEY), layout)
+
+
+def in_stored_form(parsed: DataFrame, layout: Sequence[Field]) -> DataFrame:
+    """Parsed records with ``status``, the typed fields of accepted lines, and the
+    reason and raw line of rejected ones (each left null in the other case)."""
     ok = F.col("reason").isNull()
     cols = [KEY, "extract", F.when(ok, "accepted").otherwise("rejected").alias(STATUS), "reason",
             F.when(~ok, F.col("line")).alias("line")]
@@ -171,11 +174,11 @@ def write_snapshot(
     """Parse the lines once and store them under ``records``, partitioned by
     ``status`` and ``YEAR``, with the codebook layout and value labels beside.
 
-    Every line is parsed in one projection and re-sent lines collapse in one
-    shuffle; a single write then fills both ``status=accepted`` (the typed
+    Re-sent lines are found by their keys and collapse first, then every line is
+    parsed in one projection; a single write then fills both ``status=accepted`` (the typed
     snapshot, partitioned by ``YEAR``, raw line dropped) and
     ``status=rejected`` (the quarantine: reason and raw line, typed fields
-    dropped), so the input is scanned only once.  Returns the paths.
+    dropped).  Returns the paths.
 
     Each call writes into a new folder; existing data is never replaced.
     """
@@ -187,7 +190,8 @@ def write_snapshot(
         "layout": f"{base}/layout",
         "labels": f"{base}/labels",
     }
-    write_records(in_key_ranges(stored_records(lines, layout)), paths["records"])
+    single = one_per_key_in_place(lines.select(KEY, "extract", "line"), KEY)
+    write_records(in_key_ranges(in_stored_form(parse_records(single, layout), layout)), paths["records"])
     layout_table.coalesce(1).write.mode("errorifexists").parquet(paths["layout"])
     labels.coalesce(1).write.mode("errorifexists").parquet(paths["labels"])
     return paths

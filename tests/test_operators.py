@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from microtab.operators import filters
 from microtab.operators.aggregates import (
     approx_median,
     bucket_edges,
@@ -222,3 +223,15 @@ def test_sort_nulls_last_both_directions(spark):
     assert [r.x for r in sort_nulls_last(df, ["x"]).collect()] == [1, 2, None]
     assert [r.x for r in sort_nulls_last(df, ["-x"]).collect()] == [2, 1, None]
     assert [r.k for r in top_k(df, ["-x", "k"], 2).collect()] == ["a", "c"]
+
+
+def test_only_rows_with_repeated_keys_are_shuffled_to_collapse_them(spark, monkeypatch):
+    rows = [(i, f"row {i}") for i in range(50)] + [(7, "row 7")] * 3 + [(None, "none")] * 2
+    df = spark.createDataFrame(rows, "id long, value string")
+    single = filters.one_per_key_in_place(df, "id")
+    assert sorted(map(str, single.collect())) == sorted(map(str, df.distinct().collect()))
+    plan = single._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == plan.count("LeftSemi") == plan.count("Aggregate") == 1
+    assert plan.index("LeftAnti") < plan.index("Aggregate") < plan.index("LeftSemi")
+    monkeypatch.setattr(filters, "MOST_REPEATED", 1)
+    assert sorted(map(str, filters.one_per_key_in_place(df, "id").collect())) == sorted(map(str, single.collect()))
