household_table: remove copies and gather households in one shuffle

Symptom: household_table shuffled 234 MB to read 70 MB of respondents.
Evidence: All rows were shuffled by person_id to drop copies (136 MB), then again by household (97 MB). Copies of a person agree in YEAR and SERIAL, so the first shuffle was not needed.
Fix: one_per_key takes the columns its rows are grouped by next, deals the rows out by them once, and drops copies in the order that grouping needs anyway.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 396 s, shuffle 2.33 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 1674 -> 1202 s, shuffle 14.57 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 235 MB; with hot keys, at 1 GB of input CPU 462 -> 330 s, shuffle 2.33 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from microtab.session import new_run_dir
@@ -61,14 +61,22 @@ def complete_cases(df: DataFrame, subset: Sequence[str] | None = None) -> DataFr
     return df.na.drop(how="any", subset=list(subset) if subset else None)
 
 
-def one_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def one_per_key(df: DataFrame, key: str | Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Collapse repeated deliveries: one row per key.
 
     The inputs promise that rows sharing a key are exact copies, so keeping any
     one of them is exact.  Apply it after filters and projections so that the
     shuffle carries only the rows and columns a job needs.
+
+    ``within`` names columns by which the rows are grouped next.  Copies agree
+    in them too, so one shuffle and one sort by these columns serve both steps.
+    All rows of a group then meet in one task: name only groups that stay small,
+    such as households, never states or years.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if within:
+        copies = Window.partitionBy(*within, *keys).orderBy(*keys)
+        return df.repartition(*within).withColumn("_copy", F.row_number().over(copies)).filter("_copy = 1").drop("_copy")
     return df.dropDuplicates(keys)
 
 

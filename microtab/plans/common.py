@@ -54,9 +54,12 @@ class SingleTables(dict):
     """Tables by name, whose respondents are known to hold no copies."""
 
 
-def one_per_person(rows: DataFrame, data_dir: str | Mapping[str, DataFrame]) -> DataFrame:
-    """One row per person; nothing is shuffled for respondents known to hold no copies."""
-    return rows if isinstance(data_dir, SingleTables) else one_per_key(rows, KEY)
+def one_per_person(rows: DataFrame, data_dir: str | Mapping[str, DataFrame], within: Sequence[str] = ()) -> DataFrame:
+    """One row per person; nothing is shuffled for respondents known to hold no copies.
+
+    ``within`` names the small groups that the rows are gathered by next, as in ``one_per_key``.
+    """
+    return rows if isinstance(data_dir, SingleTables) else one_per_key(rows, KEY, within)
 
 
 def persons(spark: SparkSession, data_dir: str) -> DataFrame:

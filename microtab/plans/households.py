@@ -34,7 +34,8 @@ def household_table(spark: SparkSession, data_dir: str) -> DataFrame:
     if isinstance(data_dir, SingleTables) and HOUSEHOLDS in data_dir:
         return data_dir[HOUSEHOLDS]
     people = one_per_person(
-        persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES), data_dir
+        persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES), data_dir,
+        within=["YEAR", "SERIAL"],
     )
     values = F.struct(*HOUSEHOLD_VALUES)
     households = people.groupBy("YEAR", "SERIAL").agg(

@@ -41,6 +41,19 @@ def test_people_without_a_region_get_the_rate_of_their_group(spark):
     assert shuffles_of_people(found) == 1
 
 
+def test_households_are_built_in_one_shuffle(spark):
+    table = people(
+        spark, (1, {"PERNUM": 2, "AGE": 9, "INCWELFR": 99999}), (1, {"INCWELFR": 30}), (1, {"PERNUM": 3, "INCWELFR": 12, "HHWT": 2}),
+        (1, {"YEAR": 2012, "INCWELFR": 99999}), (2, {"SERIAL": None, "HHINCOME": None, "PERNUM": None}),
+    )
+    found = households.household_table(spark, {"person_records": table.union(table).union(table.filter("AGE = 9"))})
+    rows = {(r.YEAR, r.SERIAL): (r.head_id, r.HHINCOME, r.persons, r.children, r.welfare_income, r.consistent) for r in found.collect()}
+    assert rows == {
+        (2011, 1): (100_000, 50000, 3, 1, 42, False), (2012, 1): (300_000, 50000, 1, 0, None, True), (2011, None): (400_000, None, 2, 0, 0, True)}
+    plan = final_plan(found)
+    assert len(re.findall(r"\bExchange ", plan)) == 1 and len(re.findall(r"\bSort ", plan)) == 1
+
+
 def test_top_earners_shuffle_only_people_above_the_cut(spark):
     groups = [(500, {"AGE": 33, "INCTOT": i}) for i in range(5)] + [(2, {"AGE": 33, "INCTOT": 9}), (4, {"AGE": 33, "INCTOT": 8})]
     table = people(spark, *groups, (1, {"AGE": 50, "INCTOT": None}))
