nearest_vectors: rank candidates by one matrix product for many queries

Symptom: nearest_vectors used 794 CPU seconds a GB, 657 of them in Python.
Evidence: A profile of one block showed three costs: copying and multiplying about 40 % of all vectors again for every query, small strided steps in the rotations, and one result table for each query.
Fix: One matrix product gives the cosines of 64 queries with a block, and only vectors that can be among the nearest are scored exactly, as before. Rotations work on whole columns, and results leave once for every 64 queries. Candidates still come from the hash buckets, and ids and scores stay the same to the last bit.
Effect: at 0.6 GB of input CPU 171 -> 139 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4003 -> 642 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 275 -> 34 s, peak JVM execution memory of a task 153 -> 153 MB; with hot keys, at 0.6 GB of input CPU 124 -> 132 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -20,27 +20,34 @@ PROBES = 6
 #: Vectors, and queries, that meet in one task.
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
+#: Queries whose cosines with a whole block are held at once.
+QUERIES_AT_ONCE = 64
+#: More than two ways of adding up the same cosine can differ by.
+ROUNDING = 1e-9
 _ROTATIONS = 3
 _SEED = 11
 
 
 def _rotate(x: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Random signs and a Hadamard transform, once for each row of ``signs``."""
-    n, width = x.shape
+    """Random signs and a Hadamard transform of the columns, once for each row of ``signs``."""
+    width, n = x.shape
     for sign in signs:
-        x = x * sign
+        x = x * sign[:, None]
         half = 1
         while half < width:
-            pair = x.reshape(n, -1, 2, half)
-            x = np.stack((pair[:, :, 0] + pair[:, :, 1], pair[:, :, 0] - pair[:, :, 1]), axis=2).reshape(n, width)
+            pair = x.reshape(-1, 2, half, n)
+            x = np.empty_like(pair)
+            np.add(pair[:, 0], pair[:, 1], out=x[:, 0])
+            np.subtract(pair[:, 0], pair[:, 1], out=x[:, 1])
             half *= 2
+        x = x.reshape(width, n)
     return x
 
 
 def _rotations(x: np.ndarray, tables: int) -> Iterator[np.ndarray]:
-    """The rotation of each row's unit vector in every table, padded to a power of two."""
+    """The rotation of each row's unit vector in every table, as a column padded to a power of two."""
     width = 1 << max(1, int(x.shape[1] - 1).bit_length())
-    unit = np.pad(x / np.linalg.norm(x, axis=1, keepdims=True), ((0, 0), (0, width - x.shape[1]))).astype(np.float32)
+    unit = np.pad((x / np.linalg.norm(x, axis=1, keepdims=True)).T, ((0, width - x.shape[1]), (0, 0))).astype(np.float32, order="C")
     rng = np.random.default_rng(_SEED)
     for _ in range(tables):
         yield _rotate(unit, rng.choice(np.array([-1, 1], np.float32), (_ROTATIONS, width)))
@@ -50,40 +57,54 @@ def _buckets(vectors: np.ndarray, tables: int) -> list[np.ndarray]:
     """Each vector's bucket in every table: the axis nearest to its rotation, negative ones after the positive."""
     buckets = []
     for axes in _rotations(vectors, tables):
-        axis = np.abs(axes).argmax(axis=1)
-        buckets.append(axis + axes.shape[1] * (axes[np.arange(len(axes)), axis] < 0))
+        axis = np.abs(axes).argmax(axis=0)
+        buckets.append(axis + len(axes) * (axes[axis, np.arange(axes.shape[1])] < 0))
     return buckets
 
 
 def _candidates(buckets: list[np.ndarray], queries: np.ndarray, probes: int) -> np.ndarray:
-    """Whether each query (row) meets each vector (column) in a bucket of any table."""
-    met = np.zeros((len(queries), len(buckets[0])), bool)
+    """Whether each vector (row) meets each query (column) in a bucket of any table."""
+    met = np.zeros((len(buckets[0]), len(queries)), bool)
     for bucket, at in zip(buckets, _rotations(queries, len(buckets))):
-        near = np.argsort(-np.concatenate((at, -at), axis=1), axis=1)[:, :probes]
-        looks = np.zeros((len(queries), 2 * at.shape[1]), bool)
-        np.put_along_axis(looks, near, True, axis=1)
-        met |= looks[:, bucket]
+        near = np.argsort(-np.concatenate((at, -at)).T, axis=1)[:, :probes]
+        looks = np.zeros((2 * len(at), len(queries)), bool)
+        looks[near, np.arange(len(queries))[:, None]] = True
+        met |= looks[bucket]
     return met
 
 
 def _best(left: pd.DataFrame, right: pd.DataFrame, k: int, tables: int, probes: int) -> Iterator[pd.DataFrame]:
-    """The ``k`` nearest vectors of one block for every query of another."""
+    """The ``k`` nearest vectors of one block for every query of another.
+
+    One matrix product gives the cosines of several queries up to rounding.
+    Only vectors that these leave among the nearest are then scored one by one,
+    so equal vectors get equal scores.
+    """
     for width in sorted(set(left["embedding"].map(len)) & set(right["embedding"].map(len))):
         a, b = (x[x["embedding"].map(len) == width].sort_values("vec_id") for x in (left, right))
         vectors, ids = np.stack(a["embedding"].to_numpy()).astype(float), a["vec_id"].to_numpy()
         norms = np.sqrt((vectors * vectors).sum(axis=1))
         buckets = _buckets(vectors, tables)
         queries = np.stack(b["embedding"].to_numpy()).astype(float)
-        for start in range(0, len(b), 256):
-            some = queries[start : start + 256]
+        for start in range(0, len(b), QUERIES_AT_ONCE):
+            some = queries[start : start + QUERIES_AT_ONCE]
             met = _candidates(buckets, some, probes)
-            for query_id, query, row in zip(b["vec_id"].to_numpy()[start:], some, met):
-                found = np.flatnonzero(row & (ids != query_id))
+            rough = some @ vectors.T
+            rough /= norms
+            best = []
+            for i, (query_id, query) in enumerate(zip(b["vec_id"].to_numpy()[start:], some)):
+                size = np.sqrt((query * query).sum())
+                found = np.flatnonzero(met[:, i] & (ids != query_id))
                 if len(found) < k:
                     found = np.flatnonzero(ids != query_id)
-                score = (vectors[found] * query).sum(axis=1) / (norms[found] * np.sqrt((query * query).sum()))
+                if len(found) > k:
+                    far = rough[i, found] / -size
+                    found = found[~(far > np.partition(far, k - 1)[k - 1] + ROUNDING)]
+                score = (vectors[found] * query).sum(axis=1) / (norms[found] * size)
                 top = np.lexsort((ids[found], -score))[:k]
-                yield pd.DataFrame({"query_id": query_id, "vec_id": ids[found][top], "score": score[top]})
+                best.append((np.full(len(top), query_id), ids[found][top], score[top]))
+            query_ids, vec_ids, scores = map(np.concatenate, zip(*best))
+            yield pd.DataFrame({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
 
 
 def nearest_neighbours(

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -282,6 +283,23 @@ def test_nearest_vectors_against_brute_force(spark):
     assert few.count() == 2 and nearest.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_block_is_ranked_like_every_candidate_scored_alone():
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 12))
+    x[50:90] = x[3]  # equal vectors tie, and the smaller vec_id wins
+    x[90:95] *= 1e-6
+    block = pd.DataFrame({"vec_id": np.arange(300), "embedding": list(x)})
+    parts = list(nearest._best(block, block, 5, 2, 1))
+    assert len(parts) == -(-300 // nearest.QUERIES_AT_ONCE)
+    found = pd.concat(parts).groupby("query_id")
+    met, norms = nearest._candidates(nearest._buckets(x, 2), x, 1), np.sqrt((x * x).sum(axis=1))
+    for q in range(300):
+        others = [v for v in range(300) if v != q]
+        near = [v for v in others if met[v, q]]
+        ranked = sorted((-(x[v] * x[q]).sum() / (norms[v] * norms[q]), v) for v in (near if len(near) >= 5 else others))[:5]
+        assert [(-s, v) for s, v in zip(found.get_group(q)["score"], found.get_group(q)["vec_id"])] == ranked
+
+
 def test_personal_data_lists_checked_and_looser_spans(spark):
     """Made-up addresses and numbers."""
     texts = [
