household_income_inequality: order incomes with one running sum

Symptom: household_income_inequality shuffled 228 MB to read 70 MB of respondents, and 132 MB once households were built in one shuffle.
Evidence: For its second running sum, every distinct income was shuffled with weight times income as an extra column, 25 MB in all.
Fix: The Gini coefficient is computed from the weight below each income alone, so that column is no longer made or shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 439 -> 374 s, shuffle 2.24 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 1475 -> 1303 s, shuffle 13.70 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.56 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 604 -> 370 MB; with hot keys, at 1 GB of input CPU 456 -> 350 s, shuffle 2.24 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -31,9 +31,9 @@ def household_income_inequality(spark: SparkSession, data_dir: str) -> DataFrame
     """Weighted mean and Gini coefficient of household income per survey year and state.
 
     The coefficient is half the mean difference between two households, as a
-    share of the mean income.  Each household is compared with the weight and
-    income of all below it, which running sums over the group's distinct incomes
-    give.  It is null where the mean income is not above 0.
+    share of the mean income.  It follows from each household's place in the
+    order of incomes, which the weight below it tells: the one running sum over
+    the group's distinct incomes.  It is null where the mean income is not above 0.
     """
     households = household_table(spark, data_dir).filter((F.col("HHINCOME") != NO_HOUSEHOLD_INCOME) & (F.col("HHWT") > 0))
     by_income = households.groupBy("YEAR", "STATEFIP", "HHINCOME").agg(
@@ -41,13 +41,14 @@ def household_income_inequality(spark: SparkSession, data_dir: str) -> DataFrame
     )
     below = Window.partitionBy("YEAR", "STATEFIP").orderBy("HHINCOME").rowsBetween(Window.unboundedPreceding, -1)
     x, w = F.col("HHINCOME").cast("double"), F.col("w")
-    gap = F.coalesce(x * F.sum(w).over(below) - F.sum(w * x).over(below), F.lit(0.0))
-    sums = by_income.withColumn("gaps", w * gap).groupBy("YEAR", "STATEFIP").agg(
-        F.sum("households").alias("households"), F.sum("w").alias("weight"), F.sum(w * x).alias("income"), F.sum("gaps").alias("gaps")
+    place = 2 * F.coalesce(F.sum(w).over(below), F.lit(0.0)) + w
+    sums = by_income.withColumn("place", place).groupBy("YEAR", "STATEFIP").agg(
+        F.sum("households").alias("households"), F.sum("w").alias("weight"), F.sum(w * x).alias("income"),
+        F.sum(w * x * F.col("place")).alias("placed"),
     )
     return sums.select(
         "YEAR", "STATEFIP", "households", (F.col("income") / F.col("weight")).alias("mean_income"),
-        F.when(F.col("income") > 0, F.col("gaps") / (F.col("weight") * F.col("income"))).alias("gini"),
+        F.when(F.col("income") > 0, F.col("placed") / (F.col("weight") * F.col("income")) - 1).alias("gini"),
     )
 
 

@@ -20,6 +20,18 @@ def household(serial, state, persons, weight):
     return [(1, {"SERIAL": serial, "STATEFIP": state, "PERNUM": n + 1, "HHWT": weight}) for n in range(persons)]
 
 
+def test_inequality_takes_one_running_sum(spark):
+    def homes(state, *incomes):
+        return [(1, {"SERIAL": 100 * state + i, "STATEFIP": state, "HHINCOME": x, "HHWT": w}) for i, (x, w) in enumerate(incomes)]
+
+    groups = homes(1, (0, 1), (30, 3)) + homes(2, (7, 2), (7, 5)) + homes(3, (-10, 1), (20, 1)) + homes(4, (-5, 1), (5, 1)) + homes(5, (9999999, 1), (8, 0), (None, 1))
+    found = equity.household_income_inequality(spark, {"person_records": people(spark, *groups)})
+    rows = {r.STATEFIP: (r.households, r.mean_income, r.gini) for r in found.collect()}
+    assert rows == {1: (2, 22.5, pytest.approx(0.25)), 2: (2, 7.0, 0.0), 3: (2, 5.0, pytest.approx(1.5)), 4: (2, 0.0, None)}
+    # What the running sum needs is all that is shuffled with the incomes.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("unboundedpreceding$(), -1") == 1
+
+
 def test_calibrated_weights_meet_both_targets(spark):
     groups = []
     for i, (state, persons, weight) in enumerate([(6, 1, 10), (6, 2, 30), (6, 5, 20), (6, 2, 0), (12, 1, 4), (12, 3, 4), (13, 2, 5), (36, 1, 1), (36, 3, 1), (8, 2, 7), (8, 3, 7)]):
