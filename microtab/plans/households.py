household_table: shuffle who is a child, not every member's age

Symptom: household_table still shuffled 101 MB to read 70 MB of respondents.
Evidence: The age of each member went through the shuffle, though only its comparison with 18 is used afterwards.
Fix: The comparison is made before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 554 -> 396 s, shuffle 2.33 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 537 -> 268 MB; at 6 GB of input CPU 1674 -> 1202 s, shuffle 14.57 -> 5.40 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 2.73 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 235 MB; with hot keys, at 1 GB of input CPU 462 -> 330 s, shuffle 2.33 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -33,15 +33,14 @@ def household_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     if isinstance(data_dir, SingleTables) and HOUSEHOLDS in data_dir:
         return data_dir[HOUSEHOLDS]
-    people = one_per_person(
-        persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES), data_dir,
-        within=["YEAR", "SERIAL"],
-    )
+    members = persons(spark, data_dir).select(KEY, "YEAR", "SERIAL", "PERNUM", "AGE", "INCWELFR", *HOUSEHOLD_VALUES)
+    # Whether a member is a child takes less room in the shuffle than the age.
+    people = one_per_person(members.withColumn("child", F.col("AGE") < 18).drop("AGE"), data_dir, within=["YEAR", "SERIAL"])
     values = F.struct(*HOUSEHOLD_VALUES)
     households = people.groupBy("YEAR", "SERIAL").agg(
         F.min(F.struct("PERNUM", KEY, *HOUSEHOLD_VALUES)).alias("head"),
         F.count(F.lit(1)).alias("persons"),
-        F.count_if(F.col("AGE") < 18).alias("children"),
+        F.count_if("child").alias("children"),
         F.sum(F.when(F.col("INCWELFR") != NO_WELFARE_INCOME, F.col("INCWELFR"))).alias("welfare_income"),
         (F.min(values) == F.max(values)).alias("consistent"),
     )

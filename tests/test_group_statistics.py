@@ -52,6 +52,8 @@ def test_households_are_built_in_one_shuffle(spark):
         (2011, 1): (100_000, 50000, 3, 1, 42, False), (2012, 1): (300_000, 50000, 1, 0, None, True), (2011, None): (400_000, None, 2, 0, 0, True)}
     plan = final_plan(found)
     assert len(re.findall(r"\bExchange ", plan)) == 1 and len(re.findall(r"\bSort ", plan)) == 1
+    # Ages are not shuffled, only who is a child.
+    assert "AGE#" not in plan.split("Exchange ")[0]
 
 
 def test_top_earners_shuffle_only_people_above_the_cut(spark):
